@@ -1,0 +1,22 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound under which a dimension table (feeds, requests) is shipped to every
+# executor. Above it the join stays a shuffle join, which always works.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def small_table(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap whatever the
+    table's size. Derived tables whose size is only known at run time are left to
+    adaptive execution, which converts a join to a broadcast from measured sizes.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
