@@ -194,10 +194,8 @@ def stale_staged_pages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rerun_record_diff(spark: SparkSession, base: str) -> DataFrame:
-    from pageland.operators.runs import complete_run_pages
-
     ex = _extraction(spark, base)
-    return quality.rerun_record_diff(complete_run_pages(ex.final, ex.runs), ex.runs)
+    return quality.rerun_record_diff(ex.complete_pages(), ex.runs)
 
 
 def product_name_variants(spark: SparkSession, base: str) -> DataFrame:

@@ -73,9 +73,13 @@ def _field_issue(value: Column, kind: str, default: str | None) -> Column:
     return F.when(value.isNull(), absent).when(F.is_variant_null(value), F.lit("null_field")).otherwise(typed)
 
 
-def element_issue(element: Column) -> Column:
-    """struct(field, reason) of the element's first violation, or NULL when it is valid."""
-    fields = F.try_variant_get(element, "$", FIELDS_STRUCT)
+def element_fields(element: Column) -> Column:
+    """The four schema fields of an element as a struct of variants; NULL for non-objects."""
+    return F.try_variant_get(element, "$", FIELDS_STRUCT)
+
+
+def fields_issue(fields: Column) -> Column:
+    """struct(field, reason) of the first violation given an element's field struct, or NULL."""
     parts = []
     for name, kind, default in SALES_FIELDS:
         issue = _field_issue(fields[name], kind, default)
@@ -86,41 +90,22 @@ def element_issue(element: Column) -> Column:
     ).otherwise(F.coalesce(*parts))
 
 
-def page_verdict(body: Column) -> Column:
-    """struct(elements, pos, field, reason) for one page body.
-
-    ``elements`` is the array of top-level elements (NULL when the body is not an
-    array). ``reason`` is NULL when every element stages cleanly, else the first
-    violation in element order, then schema order; ``pos`` is the 0-based element
-    index and ``field`` the offending field (both NULL for body-level reasons).
-    """
-    document = parse_document(body)
-    elements = elements_of(document)
-    first_bad = F.get(
+def first_violation(fields_array: Column) -> Column:
+    """struct(pos, issue) of the first element whose fields violate the rules, or NULL."""
+    return F.get(
         F.filter(
-            F.transform(elements, lambda e, i: F.struct(i.alias("pos"), element_issue(e).alias("issue"))),
+            F.transform(fields_array, lambda f, i: F.struct(i.alias("pos"), fields_issue(f).alias("issue"))),
             lambda c: c["issue"].isNotNull(),
         ),
         0,
     )
-    reason = (
-        F.when(document.isNull(), F.lit("malformed_json"))
-        .when(elements.isNull(), F.lit("not_array"))
-        .otherwise(first_bad["issue"]["reason"])
-    )
-    return F.struct(
-        elements.alias("elements"),
-        first_bad["pos"].cast("int").alias("pos"),
-        first_bad["issue"]["field"].alias("field"),
-        reason.alias("reason"),
-    )
 
 
-def record_columns(element: Column) -> list[Column]:
-    """The four staged columns of a valid element, with the client default applied."""
+def record_columns(fields: Column) -> list[Column]:
+    """The four staged columns from a valid element's field struct, client defaulted."""
     out = []
     for name, kind, default in SALES_FIELDS:
-        value = F.variant_get(element, f"$.{name}", kind)
+        value = F.variant_get(fields[name], "$", kind)
         if default is not None:
             value = F.coalesce(value, F.lit(default))
         out.append(value.alias(name))

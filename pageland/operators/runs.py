@@ -10,12 +10,12 @@ statuses or the response check stopped it, unless it accepted more than
 ``max_pages``. Of the complete runs of a (feed_id, ds), the one with the latest
 start (earliest capture time), ties by higher run_id, counts.
 
-Scale notes. Only (run_id, page) keys and flags travel through the run logic; the
-bodies are shuffled once, to pick the final attempt of each page, and are joined
-back to the one-row-per-run table at the end (AQE broadcasts that table when its
-measured size is small, else it stays a sort-merge join with skew splitting). The
-end of a run is found with an anti-join on (run_id, page + 1) instead of a window
-over the run, so one very long run never lands in a single task.
+Scale notes. The run logic aggregates fixed-width keys only (hash aggregation with
+map-side combining); bodies are never shuffled through it. They are fetched at the
+end by joining the responses to the one-row-per-page keys of the accepted pages,
+which adaptive execution broadcasts when small. The end of a run is found with an
+anti-join on (run_id, page + 1) rather than a window over the run, so one very long
+run (a hot date) never lands in a single task.
 """
 
 from __future__ import annotations
@@ -34,56 +34,64 @@ def feed_rules(feeds: DataFrame) -> DataFrame:
     return small_table(feeds.select(*RULE_COLUMNS))
 
 
-def final_attempts(responses: DataFrame) -> DataFrame:
-    """One row per (run_id, page): the highest attempt, plus the page's first capture time.
+def final_attempts(responses: DataFrame, rules: DataFrame) -> DataFrame:
+    """Key-only view: one row per (run_id, page) describing its final (highest) attempt.
 
-    Repeated deliveries of a response are identical rows, so taking the maximum is
-    unaffected by them and needs no separate de-duplication shuffle.
+    Columns: run_id, page, feed_id, ds (date), status, response_id, page_first_at,
+    good, check_stop. The body is read to compute the ``[]`` flag but not shuffled.
+    Repeated deliveries are identical rows and leave every max-by-attempt value
+    unchanged, so no de-duplication is needed.
     """
-    final = F.max_by(
-        F.struct("feed_id", "ds", "status", "body", "attempt", "response_id", "fetched_at"),
-        F.struct("attempt", "response_id"),
+    check = F.coalesce(F.col("check_nonempty"), F.lit(False))
+    rows = responses.where(F.col("page") >= 1).join(rules.select("feed_id", "check_nonempty"), "feed_id", "left")
+    rows = rows.select(
+        "run_id",
+        "page",
+        "attempt",
+        "feed_id",
+        F.col("ds").try_cast("date").alias("ds"),
+        "status",
+        "response_id",
+        "fetched_at",
+        (check & is_empty_array_text(F.col("body"))).alias("empty_checked"),
     )
-    return (
-        responses.where(F.col("page") >= 1)
-        .groupBy("run_id", "page")
-        .agg(final.alias("f"), F.min("fetched_at").alias("page_first_at"))
-        .select("run_id", "page", "f.*", "page_first_at")
+    final = rows.groupBy("run_id", "page").agg(
+        F.max_by("status", "attempt").alias("status"),
+        F.max_by("response_id", "attempt").alias("response_id"),
+        F.max_by("empty_checked", "attempt").alias("empty_checked"),
+        F.min("feed_id").alias("feed_id"),
+        F.min("ds").alias("ds"),
+        F.min("fetched_at").alias("page_first_at"),
     )
-
-
-def page_flags(final: DataFrame, rules: DataFrame) -> DataFrame:
-    """Key-only view of final attempts with the good / check-stop flags."""
-    with_rules = final.join(rules, "feed_id", "left")
-    check = F.coalesce(F.col("check_nonempty"), F.lit(False))
     ok = F.coalesce(F.col("status") == 200, F.lit(False))
-    check_stop = ok & check & is_empty_array_text(F.col("body"))
-    return with_rules.select(
+    check_stop = ok & F.coalesce(F.col("empty_checked"), F.lit(False))
+    return final.select(
         "run_id",
         "page",
         "feed_id",
         "ds",
         "status",
+        "response_id",
         "page_first_at",
         (ok & ~check_stop).alias("good"),
         check_stop.alias("check_stop"),
     )
 
 
-def run_table(flags: DataFrame, rules: DataFrame) -> DataFrame:
+def run_table(final: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per run: where it ended, how, and whether it is the counting run.
 
-    Columns: run_id, feed_id, ds (text), started_at, accepted, end_page, end_status,
+    Columns: run_id, feed_id, ds (date), started_at, accepted, end_page, end_status,
     outcome ('end', 'check', 'limit' or 'error'), complete, counts.
     """
-    goods = flags.where("good").select("run_id", "page")
+    goods = final.where("good").select("run_id", "page")
     successors = goods.select("run_id", (F.col("page") - 1).alias("page"))
     first_gap = (
         goods.join(successors, ["run_id", "page"], "left_anti")
         .groupBy("run_id")
         .agg((F.min("page") + 1).alias("first_gap"))
     )
-    per_run = flags.groupBy("run_id").agg(
+    per_run = final.groupBy("run_id").agg(
         F.min("feed_id").alias("feed_id"),
         F.min("ds").alias("ds"),
         F.min("page_first_at").alias("started_at"),
@@ -98,7 +106,7 @@ def run_table(flags: DataFrame, rules: DataFrame) -> DataFrame:
         .otherwise(F.lit(1))
         .alias("end_page"),
     )
-    end_rows = flags.select(
+    end_rows = final.select(
         "run_id",
         F.col("page").alias("end_page"),
         F.col("status").alias("end_status"),
@@ -124,13 +132,13 @@ def run_table(flags: DataFrame, rules: DataFrame) -> DataFrame:
         "started_at",
         accepted.alias("accepted"),
         F.col("end_page").cast("int").alias("end_page"),
-        "end_status",
+        F.col("end_status").cast("int").alias("end_status"),
         outcome.alias("outcome"),
     ).withColumn("complete", F.col("outcome").isin("end", "check"))
     counting = (
         classified.where("complete")
         .groupBy("feed_id", "ds")
-        .agg(F.max(F.struct("started_at", "run_id"))["run_id"].alias("run_id"))
+        .agg(F.max_by("run_id", F.struct("started_at", "run_id")).alias("run_id"))
         .select("run_id", F.lit(True).alias("counts"))
     )
     return classified.join(counting, "run_id", "left").withColumn(
@@ -138,67 +146,70 @@ def run_table(flags: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def accepted_pages(final: DataFrame, runs: DataFrame) -> DataFrame:
-    """Accepted pages of the counting runs: feed_id, ds (date), page, source_stem, body, run_id."""
-    counting = runs.where("counts").select("run_id", "end_page")
+def page_bodies(responses: DataFrame, keys: DataFrame) -> DataFrame:
+    """Bodies of the final attempts listed in ``keys`` (run_id, page, response_id, ...).
+
+    ``keys`` holds one row per page, so the join is a broadcast when it is small and
+    a join partitioned on (run_id, page) otherwise; copies of one delivery are then
+    dropped on that same partitioning.
+    """
+    chosen = responses.select("run_id", "page", F.col("response_id").alias("rid"), "body")
     return (
-        final.join(counting, "run_id")
-        .where(F.col("page") < F.col("end_page"))
-        .select(
-            "feed_id",
-            F.col("ds").try_cast("date").alias("ds"),
-            F.col("page").cast("int").alias("page"),
-            F.format_string("sales_%s_%d", F.col("ds"), F.col("page")).alias("source_stem"),
-            "body",
-            "run_id",
-        )
+        chosen.join(keys, ["run_id", "page"])
+        .where(F.col("rid") == F.col("response_id"))
+        .drop("rid")
+        .dropDuplicates(["run_id", "page"])
     )
 
 
-def complete_run_pages(final: DataFrame, runs: DataFrame) -> DataFrame:
-    """Accepted pages of every complete run (counting or not), with run_id and started_at."""
-    complete = runs.where("complete").select("run_id", "end_page", "started_at")
+def _page_keys(final: DataFrame, runs: DataFrame) -> DataFrame:
     return (
-        final.join(complete, "run_id")
+        final.join(runs.select("run_id", "end_page"), "run_id")
         .where(F.col("page") < F.col("end_page"))
-        .select(
-            "run_id",
-            "started_at",
-            "feed_id",
-            F.col("ds").try_cast("date").alias("ds"),
-            F.col("page").cast("int").alias("page"),
-            F.format_string("sales_%s_%d", F.col("ds"), F.col("page")).alias("source_stem"),
-            "body",
-        )
+        .select("run_id", "page", "response_id", "feed_id", "ds")
     )
 
 
-class Extraction:
-    """The derived frames of one extraction over captured responses.
+def _page_columns() -> list:
+    return [
+        "feed_id",
+        "ds",
+        F.col("page").cast("int").alias("page"),
+        F.format_string("sales_%s_%d", F.date_format("ds", "yyyy-MM-dd"), F.col("page")).alias("source_stem"),
+        "body",
+    ]
+
+
+def accepted_pages(responses: DataFrame, final: DataFrame, runs: DataFrame) -> DataFrame:
+    """Accepted pages of the counting runs: feed_id, ds (date), page, source_stem, body, run_id."""
+    keys = _page_keys(final, runs.where("counts"))
+    return page_bodies(responses, keys).select(*_page_columns(), "run_id")
+
+
+def complete_run_pages(responses: DataFrame, final: DataFrame, runs: DataFrame) -> DataFrame:
+    """Accepted pages of every complete run, counting or not, with run_id."""
+    keys = _page_keys(final, runs.where("complete"))
+    return page_bodies(responses, keys).select("run_id", *_page_columns())
 
-    Holding them together lets a job reuse the same plan fragments (Spark then
-    reuses the shuffle of the final-attempt aggregation across branches).
-    """
+
+class Extraction:
+    """The derived frames of one extraction over captured responses."""
 
     def __init__(self, responses: DataFrame, feeds: DataFrame):
+        self.responses = responses
         self.rules = feed_rules(feeds)
-        self.final = final_attempts(responses)
-        self.flags = page_flags(self.final, self.rules)
-        self.runs = run_table(self.flags, self.rules)
+        self.final = final_attempts(responses, self.rules)
+        self.runs = run_table(self.final, self.rules)
 
     def pages(self) -> DataFrame:
-        """Accepted pages of counting runs (the landed raw pages)."""
-        return accepted_pages(self.final, self.runs)
+        """Accepted pages of counting runs (the pages the extract step lands)."""
+        return accepted_pages(self.responses, self.final, self.runs)
+
+    def complete_pages(self) -> DataFrame:
+        """Accepted pages of every complete run, counting or not."""
+        return complete_run_pages(self.responses, self.final, self.runs)
 
     def run_outcomes(self) -> DataFrame:
         return self.runs.select(
-            "run_id",
-            "feed_id",
-            F.col("ds").try_cast("date").alias("ds"),
-            "started_at",
-            "accepted",
-            "end_page",
-            F.col("end_status").cast("int").alias("end_status"),
-            "outcome",
-            "counts",
+            "run_id", "feed_id", "ds", "started_at", "accepted", "end_page", "end_status", "outcome", "counts"
         )

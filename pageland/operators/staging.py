@@ -10,15 +10,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageland.functions.records import object_keys, page_verdict, record_columns
+from pageland.functions.records import (
+    element_fields,
+    elements_of,
+    first_violation,
+    object_keys,
+    parse_document,
+    record_columns,
+)
 from pageland.schema import SALES_FIELD_NAMES
 
 
 def judge_pages(pages: DataFrame, body_col: str = "body") -> DataFrame:
-    """Add ``elements``, ``pos``, ``field`` and ``reason`` to every page row; drop the body."""
+    """Add ``elements``, ``fields``, ``pos``, ``field`` and ``reason`` to each page; drop the body.
+
+    ``elements`` holds the top-level elements (NULL when the body is not a JSON
+    array), ``fields`` each element's four schema fields, and ``reason`` the first
+    violation (NULL for a page that stages cleanly). Each step is its own
+    projection so the body is parsed once and each element cast once: Spark does
+    not inline an expensive expression into several uses.
+    """
     keep = [c for c in pages.columns if c != body_col]
-    return pages.select(*keep, page_verdict(F.col(body_col)).alias("v")).select(
-        *keep, "v.elements", "v.pos", "v.field", "v.reason"
+    parsed = pages.select(*keep, parse_document(F.col(body_col)).alias("_doc"))
+    arrays = parsed.select(
+        *keep, F.col("_doc").isNull().alias("_malformed"), elements_of(F.col("_doc")).alias("elements")
+    )
+    typed = arrays.select(*keep, "_malformed", "elements", F.transform("elements", element_fields).alias("fields"))
+    judged = typed.select(*keep, "_malformed", "elements", "fields", first_violation(F.col("fields")).alias("_bad"))
+    reason = (
+        F.when(F.col("_malformed"), F.lit("malformed_json"))
+        .when(F.col("elements").isNull(), F.lit("not_array"))
+        .otherwise(F.col("_bad.issue.reason"))
+    )
+    return judged.select(
+        *keep,
+        "elements",
+        "fields",
+        F.col("_bad.pos").cast("int").alias("pos"),
+        F.col("_bad.issue.field").alias("field"),
+        reason.alias("reason"),
     )
 
 
@@ -27,10 +57,11 @@ def explode_records(judged: DataFrame, keys: list[str]) -> DataFrame:
 
     ``pos`` (0-based element index) is kept so callers can order records as sent.
     """
-    return (
-        judged.where(F.col("reason").isNull())
-        .select(*keys, F.posexplode("elements").alias("pos", "e"))
-        .select(*keys, F.col("pos").cast("int").alias("pos"), *record_columns(F.col("e")))
+    # Exploding NULL for rejected pages drops them without a Filter node, which the
+    # optimizer would otherwise push below the parse and evaluate twice.
+    valid_fields = F.when(F.col("reason").isNull(), F.col("fields"))
+    return judged.select(*keys, F.posexplode(valid_fields).alias("pos", "f")).select(
+        *keys, F.col("pos").cast("int").alias("pos"), *record_columns(F.col("f"))
     )
 
 
@@ -57,7 +88,7 @@ def page_record_counts(pages: DataFrame) -> DataFrame:
     so no explode or shuffle is needed.
     """
     judged = judge_pages(pages.select("feed_id", "ds", "page", "body"))
-    prices = F.transform("elements", lambda e: F.variant_get(e, "$.price", "int").cast("bigint"))
+    prices = F.transform("fields", lambda f: F.variant_get(f["price"], "$", "int").cast("bigint"))
     valid = F.col("reason").isNull()
     return judged.select(
         "feed_id",

@@ -20,12 +20,13 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageland.config import new_work_dir, prepare
 from pageland.operators import loads, staging
-from pageland.operators.runs import Extraction
+from pageland.operators.runs import Extraction, run_table
 from pageland.schema import AVRO, SALES_FIELD_NAMES
 from pageland.sinks import zones
 from pageland.sources.raw_zone import read_landed_pages
@@ -110,13 +111,16 @@ def _landed(spark: SparkSession, raw_dir: str, pairs: DataFrame, dates: list[str
 
 
 def extract(spark: SparkSession, responses: DataFrame, feeds: DataFrame, zones_: Zones,
-            dates: list[str] | None = None, one_file_per_page: bool = True) -> LoadResult:
+            dates: list[str] | None = None, one_file_per_page: bool = False) -> LoadResult:
     """Walk the captured runs and land the accepted pages of the counting runs."""
     prepare(spark)
     if dates is not None:
         responses = responses.where(F.col("ds").isin(dates))
     ex = Extraction(responses, feeds)
-    ex.runs = ex.runs.checkpoint(eager=True)
+    # The key-only final attempts are small (one row per page); materialising them
+    # in the checkpoint folder lets the run table and the landing reuse one scan.
+    ex.final = ex.final.checkpoint(eager=True)
+    ex.runs = run_table(ex.final, ex.rules).checkpoint(eager=True)
     pairs = ex.runs.where("counts").select("feed_id", F.col("ds").try_cast("date").alias("ds"))
     pages = ex.pages().join(feeds.select("feed_id", "conn_id"), "feed_id")
     zones.write_raw_pages(pages, zones_.raw, one_file_per_page=one_file_per_page)
@@ -128,17 +132,22 @@ def _judged(spark: SparkSession, result: LoadResult, dates: list[str] | None) ->
     return staging.judge_pages(landed.select("feed_id", "ds", "source_stem", "body"))
 
 
-def _write_marks(spark: SparkSession, result: LoadResult) -> None:
-    staged_back = result.staged(spark)
-    try:
-        rejects_back = spark.read.parquet(result.zones.rejects)
-    except Exception as err:
-        if not _missing(err):
-            raise
-        rejects_back = spark.createDataFrame([], "feed_id bigint, ds date")
-    rejects_back = rejects_back.join(result.pairs, ["feed_id", "ds"], "left_semi")
-    marks = loads.audit_counts(result.runs, rejects_back, staged_back)
-    zones.write_audit(marks.withColumn("loaded_at", F.current_timestamp()), result.zones.audit)
+def _write_marks(spark: SparkSession, result: LoadResult, judged: DataFrame) -> None:
+    """Audit marks of the loaded pairs from the judged pages, written after the data."""
+    page_counts = judged.groupBy("feed_id", "ds").agg(
+        F.count_if(F.col("reason").isNotNull()).alias("rejected_pages"),
+        F.sum(F.when(F.col("reason").isNull(), F.size("fields")).otherwise(F.lit(0))).alias("records"),
+    )
+    counting = result.runs.where("counts").select("feed_id", "ds", F.col("accepted").cast("bigint").alias("pages"))
+    marks = counting.join(page_counts, ["feed_id", "ds"], "left").select(
+        "feed_id",
+        "ds",
+        "pages",
+        F.coalesce("rejected_pages", F.lit(0)).cast("bigint").alias("rejected_pages"),
+        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+        F.current_timestamp().alias("loaded_at"),
+    )
+    zones.write_audit(marks, result.zones.audit)
 
 
 def stage(spark: SparkSession, result: LoadResult, dates: list[str] | None = None,
@@ -147,25 +156,34 @@ def stage(spark: SparkSession, result: LoadResult, dates: list[str] | None = Non
 
     ``replace="pair"`` replaces each loaded (ds, feed_id) wholly (pages a shorter
     rerun lacks disappear); ``replace="page"`` replaces only the pages present in
-    the new load, as a per-file rewrite does.
+    the new load, as a per-file rewrite does. The judged pages are persisted for the
+    three writes (records, quarantine, marks) so each body is parsed once.
     """
     prepare(spark)
-    judged = _judged(spark, result, dates)
-    if replace == "pair":
-        loaded = {(str(r.ds), r.feed_id) for r in result.pairs.collect()}
-        zones.clear_staged_pairs(spark, result.zones.stage, sorted(loaded & existing_pairs(spark, result.zones.stage)))
-    elif replace != "page":
+    if replace not in ("pair", "page"):
         raise ValueError(f"replace must be 'pair' or 'page', not {replace!r}")
-    records = staging.explode_records(judged, STAGE_KEYS)
-    zones.write_staged(records.select(*STAGE_KEYS, *SALES_FIELD_NAMES), result.zones.stage)
-    if replace == "page":
-        # A valid empty page replaces its older version with nothing.
-        empty_pages = judged.where(F.col("reason").isNull() & (F.size("elements") == 0))
-        zones.clear_staged_pages(spark, result.zones.stage,
-                                 [(str(r.ds), r.feed_id, r.source_stem) for r in empty_pages.select(*STAGE_KEYS).collect()])
-    rejects = judged.where(F.col("reason").isNotNull()).select("feed_id", "ds", "source_stem", "pos", "field", "reason")
-    zones.write_rejects(rejects, result.zones.rejects)
-    _write_marks(spark, result)
+    judged = _judged(spark, result, dates).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if replace == "pair":
+            loaded = {(str(r.ds), r.feed_id) for r in result.pairs.collect()}
+            zones.clear_staged_pairs(
+                spark, result.zones.stage, sorted(loaded & existing_pairs(spark, result.zones.stage))
+            )
+        records = staging.explode_records(judged, STAGE_KEYS)
+        zones.write_staged(records.select(*STAGE_KEYS, *SALES_FIELD_NAMES), result.zones.stage)
+        if replace == "page":
+            # A valid empty page replaces its older version with nothing.
+            empty_pages = judged.where(F.col("reason").isNull() & (F.size("elements") == 0)).select(*STAGE_KEYS)
+            zones.clear_staged_pages(
+                spark, result.zones.stage, [(str(r.ds), r.feed_id, r.source_stem) for r in empty_pages.collect()]
+            )
+        rejects = judged.where(F.col("reason").isNotNull()).select(
+            "feed_id", "ds", "source_stem", "pos", "field", "reason"
+        )
+        zones.write_rejects(rejects, result.zones.rejects)
+        _write_marks(spark, result, judged)
+    finally:
+        judged.unpersist()
     return result
 
 

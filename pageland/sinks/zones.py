@@ -19,13 +19,15 @@ def _overwrite(df: DataFrame):
     return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
-def write_raw_pages(pages: DataFrame, raw_dir: str, one_file_per_page: bool = True) -> None:
+def write_raw_pages(pages: DataFrame, raw_dir: str, one_file_per_page: bool = False) -> None:
     """Land accepted pages under ``raw_dir/conn_id=<feed folder>/ds=<date>/``.
 
-    Each page is one JSON document {feed_id, page, source_stem, body} with the body
-    kept exactly as received. With ``one_file_per_page`` each page is its own file
-    (``maxRecordsPerFile=1``); turn it off to pack a date's pages into few files when
-    pages are small and numerous. Writing a date replaces all of its earlier pages.
+    Each page is one JSON document {feed_id, page, source_stem, body}, one per line,
+    with the body kept exactly as received. By default a date's pages are packed
+    into a few files: at scale one file per 10 KB page means billions of files to
+    commit, list and open. ``one_file_per_page=True`` writes each page as its own
+    file (``maxRecordsPerFile=1``), as a per-page file layout requires. Writing a
+    date replaces all of its earlier pages either way.
     """
     writer = _overwrite(pages.select("feed_id", "page", "source_stem", "body", *RAW_PARTITIONS))
     if one_file_per_page:
