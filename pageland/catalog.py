@@ -311,3 +311,76 @@ def approx_price_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, base: str) -> DataFrame:
     return sales.top_products_by_count(tables.staged_sales(spark, base))
+
+
+def fetch_api_pages_live(spark: SparkSession, base: str) -> DataFrame:
+    """Page through the live API for every requested date; one outcome row per date.
+
+    Without network access every date ends as a failed run (connection errors after
+    retries) and nothing is landed.
+    """
+    from pageland.plans import live
+
+    raw = new_work_dir(spark, "live") + "/raw"
+    return live.fetch_and_land(
+        spark, tables.feeds(spark, base), tables.load_requests(spark, base), raw, retry_delay=0.2
+    )
+
+
+# ---------------------------------------------------------------- streaming jobs
+
+
+def _stream_of(spark: SparkSession, base: str, name: str) -> DataFrame:
+    from pageland.streaming.jobs import read_stream
+
+    schema = tables.read_table(spark, base, name).schema
+    # A file stream lists a folder or a glob; the glob picks out this table's file(s).
+    return read_stream(spark, f"{base.rstrip('/')}/{name}.parque[t]", schema)
+
+
+def stream_stage_responses(spark: SparkSession, base: str) -> DataFrame:
+    """Stage responses as they stream in; the staging zone after the stream is returned."""
+    from pageland.streaming.jobs import stage_responses_stream
+
+    prepare(spark)
+    root = new_work_dir(spark, "stream-stage")
+    z = jobs.Zones.under(root)
+    stage_responses_stream(_stream_of(spark, base, "responses"), tables.feeds(spark, base), z, f"{root}/state")
+    return jobs.staged_zone(spark, z).select(*STAGED_COLUMNS)
+
+
+def stream_daily_sales_totals(spark: SparkSession, base: str) -> DataFrame:
+    from pageland.streaming.jobs import daily_totals_stream
+
+    prepare(spark)
+    root = new_work_dir(spark, "stream-totals")
+    daily_totals_stream(_stream_of(spark, base, "responses"), tables.feeds(spark, base), f"{root}/totals", f"{root}/state")
+    try:
+        totals = spark.read.parquet(f"{root}/totals")
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        return sales.sales_summary(spark.createDataFrame([], "feed_id bigint, ds date, client string, price int"))
+    return totals.where(F.col("records") > 0).select("feed_id", "ds", "records", "revenue", "clients", "negative")
+
+
+def stream_feed_status_counts(spark: SparkSession, base: str) -> DataFrame:
+    from pageland.streaming.jobs import status_counts_stream
+
+    root = new_work_dir(spark, "stream-status")
+    status_counts_stream(_stream_of(spark, base, "responses"), f"{root}/counts", f"{root}/state")
+    return spark.read.parquet(f"{root}/counts").select("feed_id", "window_start", "status", "responses")
+
+
+def stream_raw_file_ingest(spark: SparkSession, base: str) -> DataFrame:
+    from pageland.streaming.jobs import raw_file_ingest_stream
+
+    prepare(spark)
+    root = new_work_dir(spark, "stream-raw")
+    raw_file_ingest_stream(_stream_of(spark, base, "raw_files"), f"{root}/stg", f"{root}/rejects", f"{root}/state")
+    schema = ("client string, purchase_date string, product string, price int, batch_id int, ds date, "
+              "conn_id string, source_stem string")
+    back = spark.read.schema(schema).format(AVRO).load(f"{root}/stg")
+    return back.select(
+        "conn_id", "ds", "source_stem", raw_zone.stem_page(F.col("source_stem")).alias("page"), *SALES_FIELD_NAMES
+    )

@@ -29,7 +29,12 @@ def write_raw_pages(pages: DataFrame, raw_dir: str, one_file_per_page: bool = Fa
     file (``maxRecordsPerFile=1``), as a per-page file layout requires. Writing a
     date replaces all of its earlier pages either way.
     """
-    writer = _overwrite(pages.select("feed_id", "page", "source_stem", "body", *RAW_PARTITIONS))
+    rows = pages.select("feed_id", "page", "source_stem", "body", *RAW_PARTITIONS)
+    if not one_file_per_page:
+        # Group each date's pages into few files; adaptive execution splits a hot
+        # date across tasks and packs small dates together.
+        rows = rows.hint("rebalance", *RAW_PARTITIONS)
+    writer = _overwrite(rows)
     if one_file_per_page:
         writer = writer.option("maxRecordsPerFile", 1)
     writer.partitionBy(*RAW_PARTITIONS).json(raw_dir)
@@ -44,7 +49,7 @@ def write_staged(records: DataFrame, stage_dir: str, partitions: list[str] | Non
     """
     parts = partitions or STAGE_PARTITIONS
     (
-        _overwrite(records.select(*SALES_FIELD_NAMES, *parts))
+        _overwrite(records.select(*SALES_FIELD_NAMES, *parts).sortWithinPartitions(*parts))
         .format(AVRO)
         .option("avroSchema", sales_avro_schema())
         .option("compression", compression)
