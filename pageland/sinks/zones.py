@@ -72,6 +72,7 @@ def clear_staged_pairs(spark: SparkSession, stage_dir: str, pairs: list[tuple[st
     for ds, feed_id in pairs:
         (
             empty.write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")  # replace the whole pair folder
             .format(AVRO)
             .option("avroSchema", sales_avro_schema())
             .partitionBy("source_stem")

@@ -69,7 +69,6 @@ def runs_table(responses: pd.DataFrame, feeds: pd.DataFrame) -> dict:
                 break
             status = _none(r.status)
             body = _none(r.body)
-            empty = body is not None and "".join(body.split()) == "[]"
             empty = body is not None and "".join(c for c in body if c not in " \t\n\r\x0b\x0c") == "[]"
             if status == 200 and not (check and empty):
                 accepted.append(page)
