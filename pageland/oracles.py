@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several reports return.
+"""Expected-result SQL (DuckDB dialect) stating what several reports return.
 
 Each statement reads the input tables registered as views under their own names
 and lives in a ``.sql`` file beside the code of the report it restates. The tests

@@ -1,6 +1,6 @@
 """Load jobs: extract, land, stage, quarantine and audit, for dates or (feed, date) pairs.
 
-The order of writes is the contract with readers:
+The order of writes is the promise made to readers:
 
 1. accepted pages land in the raw zone (one date folder replaced wholly per rerun);
 2. staging reads only the raw zone, never the capture or the API again, and

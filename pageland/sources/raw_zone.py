@@ -106,7 +106,7 @@ def read_landed_pages(spark: SparkSession, raw_dir: str, dates: list[str] | None
 
 
 def read_page_files(spark: SparkSession, date_dirs: list[str]) -> DataFrame:
-    """Whole JSON page files directly inside the given date folders (reference layout).
+    """Whole JSON page files directly inside the given date folders (one file per page).
 
     Reads ``*.json`` in any letter case, not recursively, each file as one document.
     Spark skips names starting with ``_`` or ``.``. Columns: path, name, body.

@@ -1,4 +1,4 @@
-"""Every report with a reference statement returns exactly the statement's rows."""
+"""Every report with an expected-result statement returns exactly its rows."""
 
 from __future__ import annotations
 
