@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pageland.llm import best_fit_pack, exact_dedup, language_id, ngram_join, source_mix
+from pageland.config import new_work_dir
+from pageland.llm import best_fit_pack, exact_dedup, language_id, ngram_join, quality_rules, secret_crf, source_mix, warc
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,3 +41,24 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document, the language its text is written in."""
     return language_id.held_out_languages(documents(spark, base_dir))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every document, its quality measures and whether the rules keep it."""
+    return quality_rules.judge(documents(spark, base_dir))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and read every record back through the index."""
+    folder = new_work_dir(spark, "archives")
+    pages = spark.read.parquet(f"{base_dir}/pages.parquet")
+    captures = warc.write_archives(pages, folder, date="2024-01-01T00:00:00Z")
+    directory = warc.write_index(captures, folder)
+    read = warc.read_pages(warc.read_captures(directory, folder), folder)
+    return read.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every document, the secrets in its text."""
+    docs = documents(spark, base_dir)
+    return secret_crf.find_secrets(docs, secret_crf.train(docs))

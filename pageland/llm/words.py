@@ -32,46 +32,54 @@ PLACE = powers(MULTIPLIER, SEGMENT)
 UNPLACE = powers(np.uint64(pow(int(MULTIPLIER), -1, 2**64)), SEGMENT)
 
 
-def segment_hashes(data: np.ndarray, byte_hash: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and start offsets of the words in at most SEGMENT bytes."""
+def segment_hashes(data: np.ndarray, byte_hash: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, starts and ends of the words in at most SEGMENT bytes."""
     inside = np.zeros(len(data) + 2, dtype=np.int8)
     inside[1:-1] = ~IS_SPACE[data]
     edges = np.flatnonzero(np.diff(inside))
     starts, ends = edges[::2], edges[1::2]
     sums = np.concatenate([[np.uint64(0)], np.cumsum(byte_hash[data] * PLACE[: len(data)], dtype=np.uint64)])
-    return (sums[ends] - sums[starts]) * UNPLACE[starts], starts
+    return (sums[ends] - sums[starts]) * UNPLACE[starts], starts, ends
 
 
-def word_hashes(texts: list[bytes], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for every white-space separated word, and the index of its text.
+def located_words(joined: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, starts and ends of all white-space separated words in bytes that end with white space.
 
     lower treats A-Z as a-z. Work goes in segments that end at white space; the parts of a
     word longer than a segment are hashed one after the other and joined.
     """
     byte_hash = LOWER_BYTE_HASH if lower else BYTE_HASH
-    joined = np.frombuffer(b"\n".join([*texts, b""]), dtype=np.uint8)
-    ends = np.cumsum([len(t) + 1 for t in texts])
-    hashes, starts, at = [], [], 0
+    found, at = [], 0
     while at < len(joined):
         part = joined[at : at + SEGMENT]
         gaps = np.flatnonzero(IS_SPACE[part])
         if len(gaps):
-            found, offsets = segment_hashes(part[: gaps[-1] + 1], byte_hash)
             used = gaps[-1] + 1
+            hashes, starts, ends = segment_hashes(part[:used], byte_hash)
         else:
-            end = at
-            whole = np.uint64(0)
-            while not len(gaps):
-                whole = mix(np.array([whole]))[0] ^ segment_hashes(part, byte_hash)[0][0]
-                end += len(part)
-                part = joined[end : end + SEGMENT]
+            whole, used = np.zeros(1, dtype=np.uint64), 0
+            while len(part) and not IS_SPACE[part[0]]:
                 gaps = np.flatnonzero(IS_SPACE[part])
-            if gaps[0]:
-                whole = mix(np.array([whole]))[0] ^ segment_hashes(part[: gaps[0]], byte_hash)[0][0]
-            found, offsets, used = np.array([whole]), np.array([0]), end + gaps[0] - at
-        hashes.append(found)
-        starts.append(offsets + at)
+                part = part[: gaps[0]] if len(gaps) else part
+                whole = mix(whole) ^ segment_hashes(part, byte_hash)[0]
+                used += len(part)
+                part = joined[at + used : at + used + SEGMENT]
+            hashes, starts, ends = whole, np.zeros(1, dtype=np.int64), np.array([used])
+        found.append((hashes, starts + at, ends + at))
         at += used
-    if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return mix(np.concatenate(hashes)), np.searchsorted(ends, np.concatenate(starts), side="right")
+    if not found:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    hashes, starts, ends = map(np.concatenate, zip(*found))
+    return mix(hashes), starts, ends
+
+
+def joined_texts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All texts in one array, a newline after each, and the offsets behind them."""
+    return np.frombuffer(b"\n".join([*texts, b""]), dtype=np.uint8), np.cumsum([len(t) + 1 for t in texts])
+
+
+def word_hashes(texts: list[bytes], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for every white-space separated word, and the index of its text."""
+    joined, ends = joined_texts(texts)
+    hashes, starts, _ = located_words(joined, lower)
+    return hashes, np.searchsorted(ends, starts, side="right")
