@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from pageland.config import new_work_dir
-from pageland.llm import best_fit_pack, exact_dedup, language_id, ngram_join, quality_rules, secret_crf, source_mix, warc
+from pageland.llm import (
+    best_fit_pack,
+    exact_dedup,
+    language_id,
+    maxent_lm,
+    ngram_join,
+    quality_rules,
+    secret_crf,
+    source_mix,
+    warc,
+)
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,3 +72,8 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document, the secrets in its text."""
     docs = documents(spark, base_dir)
     return secret_crf.find_secrets(docs, secret_crf.train(docs))
+
+
+def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every document, the probability of its text under a model of the others."""
+    return maxent_lm.score_texts(documents(spark, base_dir))
