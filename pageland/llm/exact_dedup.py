@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageland.llm.tables import SPACE, text_of, without_ids
+from pageland.llm.tables import SPACE, text_of, without_ids, written
 
 SALTS = 16
 
@@ -61,6 +61,9 @@ def exact_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     groups = groups.groupBy("digest").agg(
         F.max("keep_id").alias("keep_id"), F.sum("copies").alias("group_size"), F.count("*").alias("texts")
     )
+    # Read back from a table, the join below has a plain scan on either side, and Spark can
+    # split the rows of a digest that very many documents share.
+    groups = written(groups, "copy-groups")
     clash = F.when(F.col("texts") > 1, F.raise_error(F.lit("two different texts share a SHA-256 digest")))
     return keyed.select("doc_id", "digest").join(groups, "digest").select(
         "doc_id",
