@@ -28,7 +28,7 @@ KINDS = 4
 PRIOR = KINDS * BUCKETS
 ROUNDS = 3
 RATE = 0.2
-BATCH = 1 << 14
+BATCH = 1 << 15
 BLOCKS = 16
 # Words whose counts every task holds; those of all rarer words are joined.
 FREQUENT_WORDS = 1 << 20
@@ -66,22 +66,33 @@ def features(words: np.ndarray, text: np.ndarray) -> np.ndarray:
 
 def class_chances(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The softmax over classes for each column of feature rows."""
-    scores = weights[rows[0]]
+    scores = weights.take(rows[0], axis=0)
     for row in rows[1:]:
-        scores += weights[row]
+        scores += weights.take(row, axis=0)
     scores += weights[PRIOR]
-    np.exp(scores - scores.max(axis=1, keepdims=True), out=scores)
-    return scores / scores.sum(axis=1, keepdims=True)
+    # The largest score of each row, by halves: reducing short rows one by one is slower.
+    top = scores
+    while top.shape[1] > 1:
+        half = top.shape[1] // 2
+        top = np.maximum(top[:, :half], top[:, half:])
+    scores -= top
+    np.exp(scores, out=scores)
+    scores /= (scores @ np.ones(CLASSES, dtype=np.float32))[:, None]
+    return scores
 
 
 def learn(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> None:
     """One gradient step on a batch, scaled by each weight's past gradients."""
     error = class_chances(weights, rows)
     error[np.arange(len(classes)), classes] -= 1
+    by_class = np.ascontiguousarray(error.T)
     for row in rows:
-        order = np.argsort(row, kind="stable")
-        touched, starts = np.unique(row[order], return_index=True)
-        gradient = np.add.reduceat(error[order], starts, axis=0)
+        # As 16-bit numbers the buckets are sorted by counting.
+        order = np.argsort((row % BUCKETS).astype(np.uint16), kind="stable")
+        ordered = row[order]
+        starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+        touched = ordered[starts]
+        gradient = np.add.reduceat(by_class.take(order, axis=1), starts, axis=1).T
         squares[touched] += gradient**2
         weights[touched] -= RATE * gradient / np.sqrt(squares[touched])
 
