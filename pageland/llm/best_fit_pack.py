@@ -21,6 +21,11 @@ END_ID = 1
 OPEN_BINS = 1024
 ROWS_PER_TASK = 250_000
 
+# Byte-level vocabularies write a byte as the character of the same number where that is
+# printable; the other bytes get the characters from 256 on, in their order.
+UNPRINTABLE = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+BYTE_CHARS = {b: 256 + n for n, b in enumerate(UNPRINTABLE)}
+
 
 class WordIds(dict):
     """Token ids of white-space separated words, as little-endian 32-bit integers.
@@ -49,7 +54,8 @@ class WordIds(dict):
         text = word.decode()
         plain = self.LETTERS.fullmatch(text.lower())
         if plain and unicodedata.is_normalized("NFC", text):
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(plain[1])], dtype="<u4").tobytes()
+            letters = plain[1].encode().decode("latin-1").translate(BYTE_CHARS)
+            ids = np.array([t.id for t in self.tokenizer.model.tokenize(letters)], dtype="<u4").tobytes()
             if plain[2]:
                 ids += self[plain[2].encode()]
         else:
