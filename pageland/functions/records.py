@@ -38,12 +38,15 @@ def parse_document(body: Column) -> Column:
     """The body as one VARIANT document, or NULL when it is not exactly one JSON value.
 
     Spark's JSON reader stops after the first value, so ``[1] x`` alone would parse.
-    Wrapping the text in brackets turns a trailing value into a syntax error, and
-    requiring exactly one element of the wrapper rejects blank bodies and bare lists.
+    Put in an array before an end mark, the body must leave exactly two elements: text
+    after it is a syntax error, and a surplus ``]`` closes the array before the mark.
+    The mark is the body's own hash, which no body holds by chance.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    mark = F.xxhash64(body)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), mark.cast("string"), F.lit("]")))
     items = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.size(items) == 1, F.get(items, 0))
+    closed = F.try_variant_get(F.get(items, 1), "$", "bigint") == mark
+    return F.when((F.size(items) == 2) & closed, F.get(items, 0))
 
 
 def elements_of(document: Column) -> Column:

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageland.schema import SALES_FIELD_NAMES
-from pageland.operators.joins import small_table
 
 # Last date the feeds serve when a feed has no end date.
 OPEN_END_DATE = "2023-08-08"
@@ -94,7 +93,7 @@ def _strict_date(text: Column) -> Column:
 
 def classify_requests(requests: DataFrame, feeds: DataFrame) -> DataFrame:
     """Every request with parsed dates and its first failing reason (NULL when valid)."""
-    known = small_table(feeds.select("feed_id").distinct()).withColumn("known", F.lit(True))
+    known = feeds.select("feed_id").distinct().withColumn("known", F.lit(True))
     start = _strict_date(F.col("start_date"))
     end = _strict_date(F.col("end_date"))
     rows = requests.join(known, "feed_id", "left").select(

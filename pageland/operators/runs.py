@@ -24,14 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageland.functions.records import is_empty_array_text
-from pageland.operators.joins import small_table
 
 RULE_COLUMNS = ["feed_id", "end_statuses", "max_pages", "check_nonempty", "page_size", "conn_id"]
 
 
 def feed_rules(feeds: DataFrame) -> DataFrame:
-    """The per-feed settings that drive paging, broadcast when the table is small."""
-    return small_table(feeds.select(*RULE_COLUMNS))
+    """The per-feed settings that drive paging, small enough for Spark to broadcast."""
+    return feeds.select(*RULE_COLUMNS)
 
 
 def final_attempts(responses: DataFrame, rules: DataFrame) -> DataFrame:

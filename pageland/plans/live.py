@@ -72,5 +72,5 @@ def fetch_and_land(spark: SparkSession, feeds: DataFrame, requests: DataFrame, r
     responses = fetch(spark, pairs, feeds, transport, retries, retry_delay).checkpoint(eager=True)
     ex = Extraction(responses, feeds)
     pages = ex.pages().join(feeds.select("feed_id", "conn_id"), "feed_id")
-    zones.write_raw_pages(pages, raw_dir)
+    zones.write_raw_pages(pages, raw_dir, zones.new_load_id())
     return ex.run_outcomes()

@@ -1,23 +1,21 @@
 """Load jobs: extract, land, stage, quarantine and audit, for dates or (feed, date) pairs.
 
-The order of writes is the promise made to readers:
-
-1. accepted pages land in the raw zone (one date folder replaced wholly per rerun);
-2. staging reads only the raw zone, never the capture or the API again, and
-   replaces each loaded (ds, feed_id) folder of the Avro staging zone;
-3. rejected pages go to the quarantine table, partitioned by ds;
-4. audit marks are written last, so a mark always means the data is in place, and
-   a load that dies before step 4 leaves no mark and is retried by the next backfill.
-
-Every write is an idempotent partition overwrite, so rerunning a job after it was
-stopped at any point converges to the same zone contents (see :func:`resume_load`).
-The one-row-per-run table is checkpointed into the shared checkpoint folder, so the
-run logic is computed once per job and later stages do not carry its lineage.
+A zone may hold earlier loads, and a job may stop at any point. So nothing is replaced in
+place; the order of writes is the promise made to readers:
+
+1. accepted pages land in the raw zone under a new load, then a landing mark for each pair;
+2. staging reads only landed pages, never the capture or the API again, and adds the records
+   and the rejected pages under a new load of its own;
+3. audit marks come last and name that load. For each pair, readers take the records of the
+   latest mark alone.
+
+A rerun with fewer pages, or none, thus hides the old ones, and a load that dies before step 3
+changes nothing that readers see (see :func:`resume_load`). Superseded loads stay on disk until
+the owner of the zone expires them by their ``load_id``, which begins with the time.
 """
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -25,24 +23,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageland.config import new_work_dir, prepare
-from pageland.operators import loads, staging
+from pageland.operators import staging
+from pageland.operators.loads import replace_pages
 from pageland.operators.runs import Extraction, run_table
 from pageland.schema import AVRO, SALES_FIELD_NAMES
 from pageland.sinks import zones
 from pageland.sources.raw_zone import read_landed_pages
 
-LANDED_SCHEMA = "feed_id bigint, page int, source_stem string, body string, conn_id string, ds date"
+PAIR = ["feed_id", "ds"]
 STAGE_KEYS = ["ds", "feed_id", "source_stem"]
+LANDED_SCHEMA = "feed_id bigint, ds date, pages bigint, raw_id string"
+MARK_SCHEMA = (
+    "feed_id bigint, ds date, pages bigint, rejected_pages bigint, records bigint, "
+    "loaded_at timestamp, load_id string, raw_id string"
+)
 # Record fields as stored in Avro, then the partition folders of the staging zone.
-STAGE_SCHEMA = ("client string, purchase_date string, product string, price int, "
-                "ds date, feed_id bigint, source_stem string")
+STAGE_SCHEMA = (
+    "client string, purchase_date string, product string, price int, source_stem string, "
+    "ds date, feed_id bigint, load_id string"
+)
+# The load of records that were there before; it sorts before all others.
+ADOPTED = "0"
 
 
 @dataclass(frozen=True)
 class Zones:
-    """Folders of one deployment: raw pages, Avro staging, quarantine, audit marks."""
+    """Folders of one deployment: raw pages and their marks, Avro staging, quarantine, audit marks."""
 
     raw: str
+    landed: str
     stage: str
     rejects: str
     audit: str
@@ -50,7 +59,7 @@ class Zones:
     @classmethod
     def under(cls, root: str) -> "Zones":
         root = root.rstrip("/")
-        return cls(f"{root}/raw", f"{root}/stg", f"{root}/rejects", f"{root}/audit")
+        return cls(*(f"{root}/{name}" for name in ("raw", "landed", "stg", "rejects", "audit")))
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "Zones":
@@ -59,55 +68,37 @@ class Zones:
 
 @dataclass
 class LoadResult:
-    runs: DataFrame  # one row per run considered (checkpointed)
-    pairs: DataFrame  # (feed_id, ds date) pairs with a counting run: the loaded pairs
+    pairs: DataFrame  # feed_id, ds, pages and raw_id of the pairs with a counting run
     zones: Zones
+    runs: DataFrame | None = None  # one row per run considered; none when landed pages are resumed
 
     def staged(self, spark: SparkSession) -> DataFrame:
         """Staged records of the loaded pairs, read back from the Avro zone."""
-        return staged_zone(spark, self.zones).join(self.pairs, ["feed_id", "ds"], "left_semi")
+        return staged_zone(spark, self.zones).join(self.pairs.select(*PAIR), PAIR, "left_semi")
 
 
-def _missing(err: Exception) -> bool:
-    text = str(err)
-    return "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text
-
-
-def staged_zone(spark: SparkSession, zones_: Zones) -> DataFrame:
-    """The whole staging zone: ds, feed_id, source_stem and the four record fields."""
+def _read(spark: SparkSession, path: str, schema: str, kind: str = "parquet") -> DataFrame:
+    """The table at path, empty if nothing was written there yet."""
     try:
-        df = spark.read.schema(STAGE_SCHEMA).format(AVRO).load(zones_.stage)
+        return spark.read.schema(schema).format(kind).load(path)
     except Exception as err:
-        if not _missing(err):
+        if "PATH_NOT_FOUND" not in str(err):
             raise
-        df = spark.createDataFrame([], STAGE_SCHEMA)
-    return df.select(*STAGE_KEYS, *SALES_FIELD_NAMES)
+        return spark.createDataFrame([], schema)
 
 
-def existing_pairs(spark: SparkSession, stage_dir: str) -> set[tuple[str, int]]:
-    """(ds, feed_id) folders present in the staging zone, from the file listing only."""
-    try:
-        files = spark.read.format(AVRO).load(stage_dir).inputFiles()
-    except Exception as err:
-        if not _missing(err):
-            raise
-        return set()
-    found = set()
-    for path in files:
-        m = re.search(r"/ds=([^/]+)/feed_id=([^/]+)/", path)
-        if m:
-            found.add((m.group(1), int(m.group(2))))
-    return found
+def read_audit(spark: SparkSession, zones_: Zones) -> DataFrame:
+    """The latest audit mark of each feed and date."""
+    marks = _read(spark, zones_.audit, MARK_SCHEMA)
+    latest = marks.groupBy(*PAIR).agg(F.max("load_id").alias("load_id"))
+    return marks.join(latest, [*PAIR, "load_id"]).select(*marks.columns)
 
 
-def _landed(spark: SparkSession, raw_dir: str, pairs: DataFrame, dates: list[str] | None) -> DataFrame:
-    try:
-        landed = read_landed_pages(spark, raw_dir, dates)
-    except Exception as err:
-        if not _missing(err):
-            raise
-        return spark.createDataFrame([], LANDED_SCHEMA)
-    return landed.join(pairs, ["feed_id", "ds"], "left_semi")
+def staged_zone(spark: SparkSession, zones_: Zones) -> DataFrame:
+    """The records that the latest marks name: ds, feed_id, source_stem and the four fields."""
+    current = read_audit(spark, zones_).select(*PAIR, "load_id")
+    rows = _read(spark, zones_.stage, STAGE_SCHEMA, AVRO).join(current, [*PAIR, "load_id"], "left_semi")
+    return rows.select(*STAGE_KEYS, *SALES_FIELD_NAMES)
 
 
 def extract(spark: SparkSession, responses: DataFrame, feeds: DataFrame, zones_: Zones,
@@ -121,33 +112,45 @@ def extract(spark: SparkSession, responses: DataFrame, feeds: DataFrame, zones_:
     # in the checkpoint folder lets the run table and the landing reuse one scan.
     ex.final = ex.final.checkpoint(eager=True)
     ex.runs = run_table(ex.final, ex.rules).checkpoint(eager=True)
-    pairs = ex.runs.where("counts").select("feed_id", F.col("ds").try_cast("date").alias("ds"))
+    raw_id = zones.new_load_id()
+    pairs = ex.runs.where("counts").select(
+        "feed_id", F.col("ds").try_cast("date").alias("ds"),
+        F.col("accepted").cast("bigint").alias("pages"), F.lit(raw_id).alias("raw_id"),
+    )
     pages = ex.pages().join(feeds.select("feed_id", "conn_id"), "feed_id")
-    zones.write_raw_pages(pages, zones_.raw, one_file_per_page=one_file_per_page)
-    return LoadResult(runs=ex.runs, pairs=pairs, zones=zones_)
+    zones.write_raw_pages(pages, zones_.raw, raw_id, one_file_per_page=one_file_per_page)
+    zones.write_marks(pairs, zones_.landed)
+    return LoadResult(pairs=pairs, zones=zones_, runs=ex.runs)
 
 
 def _judged(spark: SparkSession, result: LoadResult, dates: list[str] | None) -> DataFrame:
-    landed = _landed(spark, result.zones.raw, result.pairs, dates)
+    landed_schema = "feed_id bigint, source_stem string, body string, load_id string, ds date"
+    try:
+        landed = read_landed_pages(spark, result.zones.raw, dates)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        landed = spark.createDataFrame([], landed_schema)
+    wanted = result.pairs.select(*PAIR, F.col("raw_id").alias("load_id"))
+    landed = landed.join(wanted, [*PAIR, "load_id"], "left_semi")
     return staging.judge_pages(landed.select("feed_id", "ds", "source_stem", "body"))
 
 
-def _write_marks(spark: SparkSession, result: LoadResult, judged: DataFrame) -> None:
-    """Audit marks of the loaded pairs from the judged pages, written after the data."""
-    page_counts = judged.groupBy("feed_id", "ds").agg(
+def _marks(result: LoadResult, judged: DataFrame, load_id: str) -> DataFrame:
+    """Audit marks of the loaded pairs from the judged pages."""
+    counts = judged.groupBy(*PAIR).agg(
         F.count_if(F.col("reason").isNotNull()).alias("rejected_pages"),
-        F.sum(F.when(F.col("reason").isNull(), F.size("fields")).otherwise(F.lit(0))).alias("records"),
+        F.sum(F.when(F.col("reason").isNull(), F.size("fields")).otherwise(0)).alias("records"),
     )
-    counting = result.runs.where("counts").select("feed_id", "ds", F.col("accepted").cast("bigint").alias("pages"))
-    marks = counting.join(page_counts, ["feed_id", "ds"], "left").select(
-        "feed_id",
-        "ds",
+    return result.pairs.join(counts, PAIR, "left").select(
+        *PAIR,
         "pages",
         F.coalesce("rejected_pages", F.lit(0)).cast("bigint").alias("rejected_pages"),
         F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
         F.current_timestamp().alias("loaded_at"),
+        F.lit(load_id).alias("load_id"),
+        "raw_id",
     )
-    zones.write_audit(marks, result.zones.audit)
 
 
 def stage(spark: SparkSession, result: LoadResult, dates: list[str] | None = None,
@@ -155,33 +158,23 @@ def stage(spark: SparkSession, result: LoadResult, dates: list[str] | None = Non
     """Stage the landed pages of the loaded pairs, quarantine bad ones, then write marks.
 
     ``replace="pair"`` replaces each loaded (ds, feed_id) wholly (pages a shorter
-    rerun lacks disappear); ``replace="page"`` replaces only the pages present in
-    the new load, as a per-file rewrite does. The judged pages are persisted for the
-    three writes (records, quarantine, marks) so each body is parsed once.
+    rerun lacks disappear); ``replace="page"`` replaces only the valid pages of the
+    new load, as a per-file rewrite does, and carries the others over. The judged pages
+    are persisted for the three writes, so each body is parsed once.
     """
     prepare(spark)
     if replace not in ("pair", "page"):
         raise ValueError(f"replace must be 'pair' or 'page', not {replace!r}")
+    load_id = zones.new_load_id()
     judged = _judged(spark, result, dates).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if replace == "pair":
-            loaded = {(str(r.ds), r.feed_id) for r in result.pairs.collect()}
-            zones.clear_staged_pairs(
-                spark, result.zones.stage, sorted(loaded & existing_pairs(spark, result.zones.stage))
-            )
-        records = staging.explode_records(judged, STAGE_KEYS)
-        zones.write_staged(records.select(*STAGE_KEYS, *SALES_FIELD_NAMES), result.zones.stage)
+        records = staging.explode_records(judged, STAGE_KEYS).select(*STAGE_KEYS, *SALES_FIELD_NAMES)
         if replace == "page":
-            # A valid empty page replaces its older version with nothing.
-            empty_pages = judged.where(F.col("reason").isNull() & (F.size("elements") == 0)).select(*STAGE_KEYS)
-            zones.clear_staged_pages(
-                spark, result.zones.stage, [(str(r.ds), r.feed_id, r.source_stem) for r in empty_pages.collect()]
-            )
-        rejects = judged.where(F.col("reason").isNotNull()).select(
-            "feed_id", "ds", "source_stem", "pos", "field", "reason"
-        )
-        zones.write_rejects(rejects, result.zones.rejects)
-        _write_marks(spark, result, judged)
+            valid = judged.where(F.col("reason").isNull()).select(*STAGE_KEYS)
+            records = replace_pages(result.staged(spark), records, valid)
+        zones.write_staged(records, result.zones.stage, load_id)
+        zones.write_rejects(judged.where(F.col("reason").isNotNull()), result.zones.rejects, load_id)
+        zones.write_marks(_marks(result, judged, load_id), result.zones.audit)
     finally:
         judged.unpersist()
     return result
@@ -197,30 +190,36 @@ def load_pairs(spark: SparkSession, responses: DataFrame, feeds: DataFrame, zone
                pairs: DataFrame) -> LoadResult:
     """Extract and stage only the given (feed_id, ds date) pairs, each independently."""
     wanted = pairs.select("feed_id", F.date_format("ds", "yyyy-MM-dd").alias("ds")).distinct()
-    scoped = responses.join(wanted, ["feed_id", "ds"], "left_semi")
+    scoped = responses.join(wanted, PAIR, "left_semi")
     return stage(spark, extract(spark, scoped, feeds, zones_))
 
 
 def adopt_staging(staged: DataFrame, zones_: Zones) -> None:
-    """Write an existing staging table into the zone layout (Avro by ds, feed_id, stem)."""
-    zones.write_staged(staged.select(*STAGE_KEYS, *SALES_FIELD_NAMES), zones_.stage)
+    """Take an existing staging table over into the zone, as its earliest load."""
+    zones.write_staged(staged.select(*STAGE_KEYS, *SALES_FIELD_NAMES), zones_.stage, ADOPTED)
+    marks = staged.groupBy(*PAIR).agg(
+        F.count_distinct("source_stem").alias("pages"), F.lit(0).cast("bigint").alias("rejected_pages"),
+        F.count("*").alias("records"), F.current_timestamp().alias("loaded_at"),
+    )
+    marks = marks.withColumns({"load_id": F.lit(ADOPTED), "raw_id": F.lit(ADOPTED)})
+    zones.write_marks(marks, zones_.audit)
 
 
-def resume_load(spark: SparkSession, responses: DataFrame, feeds: DataFrame, zones_: Zones) -> LoadResult:
-    """Restartable reload: pairs whose audit mark exists are done; redo all others.
+def resume_load(spark: SparkSession, responses: DataFrame, feeds: DataFrame, zones_: Zones) -> None:
+    """Finish an interrupted load: stage what has landed, then load what has not.
 
-    Landed raw pages of unmarked pairs are re-read, not refetched, and every write is
-    an idempotent overwrite, so any number of interrupted attempts converge.
+    A pair whose latest landing has an audit mark is done. Landed pages without one are staged
+    as they are, without a look at the capture or the API. Only pairs that never landed are
+    extracted, so any number of interrupted attempts converge.
     """
     prepare(spark)
-    try:
-        done = spark.read.parquet(zones_.audit).select("feed_id", F.date_format("ds", "yyyy-MM-dd").alias("ds"))
-        responses = responses.join(done, ["feed_id", "ds"], "left_anti")
-    except Exception as err:
-        if not _missing(err):
-            raise
-    return load(spark, responses, feeds, zones_)
-
-
-def read_audit(spark: SparkSession, zones_: Zones) -> DataFrame:
-    return spark.read.parquet(zones_.audit)
+    landed = _read(spark, zones_.landed, LANDED_SCHEMA)
+    latest = landed.groupBy(*PAIR).agg(F.max("raw_id").alias("raw_id"))
+    marked = _read(spark, zones_.audit, MARK_SCHEMA).select(*PAIR, "raw_id")
+    waiting = landed.join(latest, [*PAIR, "raw_id"], "left_semi").join(marked, [*PAIR, "raw_id"], "left_anti")
+    # Both lists depend on marks that the next steps add to, so they are fixed first.
+    waiting = waiting.select("feed_id", "ds", "pages", "raw_id").checkpoint(eager=True)
+    known = latest.select("feed_id", F.date_format("ds", "yyyy-MM-dd").alias("ds")).checkpoint(eager=True)
+    if not waiting.isEmpty():
+        stage(spark, LoadResult(pairs=waiting, zones=zones_))
+    load(spark, responses.join(known, PAIR, "left_anti"), feeds, zones_)

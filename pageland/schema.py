@@ -22,14 +22,20 @@ SALES_FIELD_NAMES = [name for name, _, _ in SALES_FIELDS]
 STRING_FIELDS = [name for name, kind, _ in SALES_FIELDS if kind == "string"]
 
 
-def sales_avro_schema(name: str = "Sales") -> str:
-    """Avro record schema of a staged sale, embedded in every staged file."""
+def sales_avro_schema(name: str = "Sales", with_source: bool = False) -> str:
+    """Avro record schema of a staged sale, embedded in every staged file.
+
+    ``with_source`` adds ``source_stem``, the page a record came from, as a last field
+    with a default, so that a reader of the four sale fields still works.
+    """
     fields = []
     for field, kind, default in SALES_FIELDS:
         entry = {"name": field, "type": kind}
         if default is not None:
             entry["default"] = default
         fields.append(entry)
+    if with_source:
+        fields.append({"name": "source_stem", "type": "string", "default": ""})
     return json.dumps({"type": "record", "name": name, "fields": fields})
 
 

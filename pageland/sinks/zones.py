@@ -1,116 +1,77 @@
 """Writers for the raw zone, the Avro staging zone, quarantine and audit tables.
 
-Every writer uses Spark's dynamic partition overwrite: a rerun replaces exactly the
-partitions it writes and leaves every other date untouched, and nothing else is
-deleted. Partition columns lead with the date so readers prune by ``ds``.
+Nothing is overwritten. Each load adds its rows under a ``load_id`` of its own, and its audit
+marks, written last, make them the ones that readers see. A load that stops before its marks
+leaves everything as it was.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pageland.schema import AVRO, REJECT_COLUMNS, SALES_FIELD_NAMES, sales_avro_schema
 
-RAW_PARTITIONS = ["conn_id", "ds"]
-STAGE_PARTITIONS = ["ds", "feed_id", "source_stem"]
+RAW_PARTITIONS = ["load_id", "conn_id", "ds"]
+STAGE_PARTITIONS = ["ds", "feed_id", "load_id"]
 
 
-def _overwrite(df: DataFrame):
-    return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def new_load_id() -> str:
+    """A unique name for a load; later loads sort after earlier ones."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def write_raw_pages(pages: DataFrame, raw_dir: str, one_file_per_page: bool = False) -> None:
-    """Land accepted pages under ``raw_dir/conn_id=<feed folder>/ds=<date>/``.
+def write_raw_pages(pages: DataFrame, raw_dir: str, load_id: str, one_file_per_page: bool = False) -> None:
+    """Land accepted pages under ``raw_dir/load_id=<load>/conn_id=<feed folder>/ds=<date>/``.
 
     Each page is one JSON document {feed_id, page, source_stem, body}, one per line,
     with the body kept exactly as received. By default a date's pages are packed
     into a few files: at scale one file per 10 KB page means billions of files to
     commit, list and open. ``one_file_per_page=True`` writes each page as its own
-    file (``maxRecordsPerFile=1``), as a per-page file layout requires. Writing a
-    date replaces all of its earlier pages either way.
+    file (``maxRecordsPerFile=1``), as a per-page file layout requires.
     """
-    rows = pages.select("feed_id", "page", "source_stem", "body", *RAW_PARTITIONS)
+    rows = pages.withColumn("load_id", F.lit(load_id))
+    rows = rows.select("feed_id", "page", "source_stem", "body", *RAW_PARTITIONS)
     if not one_file_per_page:
         # Group each date's pages into few files; adaptive execution splits a hot
         # date across tasks and packs small dates together.
         rows = rows.hint("rebalance", *RAW_PARTITIONS)
-    writer = _overwrite(rows)
+    writer = rows.write.mode("append")
     if one_file_per_page:
         writer = writer.option("maxRecordsPerFile", 1)
     writer.partitionBy(*RAW_PARTITIONS).json(raw_dir)
 
 
-def write_staged(records: DataFrame, stage_dir: str, partitions: list[str] | None = None,
-                 compression: str = "snappy") -> None:
-    """Write staged records as Avro container files carrying the ``Sales`` schema.
-
-    Only the four record fields go into the Avro record; the partition columns
-    (``ds`` first) become folders. Replaces exactly the partitions written.
-    """
-    parts = partitions or STAGE_PARTITIONS
+def write_staged(records: DataFrame, stage_dir: str, load_id: str, compression: str = "snappy") -> None:
+    """Add a load's records as Avro files, a folder per date and feed, whatever the number of pages."""
+    rows = records.withColumn("load_id", F.lit(load_id))
+    rows = rows.select(*SALES_FIELD_NAMES, "source_stem", *STAGE_PARTITIONS).hint("rebalance", "ds", "feed_id")
     (
-        _overwrite(records.select(*SALES_FIELD_NAMES, *parts).sortWithinPartitions(*parts))
+        rows.write.mode("append")
         .format(AVRO)
-        .option("avroSchema", sales_avro_schema())
+        .option("avroSchema", sales_avro_schema(with_source=True))
         .option("compression", compression)
-        .partitionBy(*parts)
+        .partitionBy(*STAGE_PARTITIONS)
         .save(stage_dir)
     )
 
 
-def clear_staged_pairs(spark: SparkSession, stage_dir: str, pairs: list[tuple[str, int]]) -> None:
-    """Empty the given (ds, feed_id) folders of the staging zone.
-
-    Dynamic overwrite only touches partitions that receive rows, so a reloaded pair
-    whose new run staged fewer pages, or none, would keep old pages. Overwriting the
-    pair's folder with an empty write (Spark's own overwrite of that path) clears it
-    before the fresh pages are added. Called with the pairs of one load only.
-    """
-    empty = spark.createDataFrame(
-        [], ", ".join(f"{n} {'int' if n == 'price' else 'string'}" for n in [*SALES_FIELD_NAMES, "source_stem"])
-    )
-    for ds, feed_id in pairs:
-        (
-            empty.write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")  # replace the whole pair folder
-            .format(AVRO)
-            .option("avroSchema", sales_avro_schema())
-            .partitionBy("source_stem")
-            .save(f"{stage_dir}/ds={ds}/feed_id={feed_id}")
-        )
-
-
-def clear_staged_pages(spark: SparkSession, stage_dir: str, pages: list[tuple[str, int, str]]) -> None:
-    """Replace the given (ds, feed_id, source_stem) folders by a header-only Avro file."""
-    empty = spark.createDataFrame(
-        [], ", ".join(f"{n} {'int' if n == 'price' else 'string'}" for n in SALES_FIELD_NAMES)
-    )
-    for ds, feed_id, stem in pages:
-        (
-            empty.coalesce(1)
-            .write.mode("overwrite")
-            .format(AVRO)
-            .option("avroSchema", sales_avro_schema())
-            .save(f"{stage_dir}/ds={ds}/feed_id={feed_id}/source_stem={stem}")
-        )
-
-
-def read_staged(spark: SparkSession, stage_dir: str) -> DataFrame:
-    return spark.read.format(AVRO).load(stage_dir)
-
-
-def write_rejects(rejects: DataFrame, rejects_dir: str) -> None:
-    """Quarantine table, Parquet partitioned by ds, next to the staged data."""
-    _overwrite(rejects.select(*REJECT_COLUMNS)).partitionBy("ds").parquet(rejects_dir)
+def write_rejects(rejects: DataFrame, rejects_dir: str, load_id: str = "") -> None:
+    """Add a load's rejected pages to the quarantine table, Parquet partitioned by ds."""
+    rows = rejects.select(*REJECT_COLUMNS, F.lit(load_id).alias("load_id"))
+    rows.write.mode("append").partitionBy("ds").parquet(rejects_dir)
 
 
-def write_audit(marks: DataFrame, audit_dir: str) -> None:
-    """Audit marks, Parquet partitioned by ds; written last, a mark means 'loaded'."""
-    _overwrite(marks).partitionBy("ds").parquet(audit_dir)
+def write_marks(marks: DataFrame, folder: str) -> None:
+    """Add marks, one row per feed and date, in one commit."""
+    marks.write.mode("append").parquet(folder)
 
 
 def write_table(df: DataFrame, path: str, partitions: list[str] | None = None) -> None:
-    writer = _overwrite(df)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partitions:
         writer = writer.partitionBy(*partitions)
     writer.parquet(path)

@@ -31,6 +31,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from http.client import HTTPException
 from typing import Callable, Iterator
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -93,7 +94,7 @@ def fetch_date(request: dict, transport: Transport, retries: int, retry_delay: f
             try:
                 status, body = transport(request.get("method", "GET"), url, {"date": ds, "page": page}, headers, timeout)
                 error = None
-            except OSError as err:
+            except (OSError, HTTPException) as err:
                 status, body, error = None, None, type(err).__name__
             yield (feed_id, ds, page, attempt, status, body, error)
             if not _retryable(status) or attempt > retries:

@@ -95,10 +95,10 @@ def zone_inventory(listing: DataFrame) -> DataFrame:
 def read_landed_pages(spark: SparkSession, raw_dir: str, dates: list[str] | None = None) -> DataFrame:
     """Pages landed by :func:`pageland.sinks.zones.write_raw_pages`.
 
-    Columns: conn_id, ds (date), feed_id, page, source_stem, body. With ``dates`` only
+    Columns: load_id, conn_id, ds (date), feed_id, page, source_stem, body. With ``dates`` only
     those ``ds=`` folders are listed and read (partition pruning).
     """
-    schema = "feed_id bigint, page int, source_stem string, body string, conn_id string, ds date"
+    schema = "feed_id bigint, page int, source_stem string, body string, load_id string, conn_id string, ds date"
     df = spark.read.schema(schema).option("basePath", raw_dir).json(raw_dir)
     if dates is not None:
         df = df.where(F.col("ds").isin([F.lit(d).cast("date") for d in dates]))

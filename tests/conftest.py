@@ -20,10 +20,9 @@ def spark():
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "8",
+        "spark.checkpoint.dir": scratch,
     }
     session = build_session("local[8]", "pageland-tests", **conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

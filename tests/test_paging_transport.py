@@ -71,3 +71,22 @@ def test_empty_page_ends_date_only_with_check():
 def test_page_limit(limit):
     rows, _ = run([(200, "[]")], max_pages=limit)
     assert rows[-1][6] == "max_pages_exceeded"
+
+
+def test_a_truncated_reply_is_retried():
+    """The replies are made up; the first one breaks off midway."""
+    from http.client import IncompleteRead
+
+    from pageland.sources.paged_http import fetch_date
+
+    replies = [IncompleteRead(b"[{"), (200, "[]"), (404, "")]
+
+    def transport(*_):
+        reply = replies.pop(0)
+        if isinstance(reply, Exception):
+            raise reply
+        return reply
+
+    request = {"feed_id": 1, "ds": "2022-08-09", "base_url": "http://x.example", "endpoint": "sales"}
+    rows = list(fetch_date(request, transport, retries=1, retry_delay=0, timeout=1))
+    assert [(r[2], r[3], r[4], r[6]) for r in rows] == [(1, 1, None, "IncompleteRead"), (1, 2, 200, None), (2, 1, 404, None)]
