@@ -122,4 +122,4 @@ def object_keys(element: Column) -> Column:
 
 def is_empty_array_text(body: Column) -> Column:
     """True when the body, with all white space removed, is exactly ``[]``."""
-    return F.coalesce(F.regexp_replace(body, r"\s", "") == F.lit("[]"), F.lit(False))
+    return F.coalesce(body.rlike(r"\A\s*\[\s*\]\s*\z"), F.lit(False))
