@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageland.config import new_work_dir, prepare
+from pageland.functions.records import starts_as_array
 from pageland.operators import loads, monitoring, quality, sales, staging
 from pageland.operators.runs import Extraction
+from pageland.plans import files
 from pageland.plans import loads as jobs
 from pageland.schema import AVRO, SALES_FIELD_NAMES, STAGED_COLUMNS
 from pageland.sinks import zones
@@ -124,34 +126,52 @@ def resume_interrupted_load(spark: SparkSession, base: str) -> DataFrame:
     return jobs.staged_zone(spark, z).select(*STAGED_COLUMNS)
 
 
+def reload_dates_strict(spark: SparkSession, base: str) -> DataFrame:
+    """Reload dates all or nothing: a date with any bad page keeps its earlier records."""
+    z = _zone_with_existing(spark, base, "strict")
+    jobs.load(spark, tables.responses(spark, base), tables.feeds(spark, base), z, strict=True)
+    return jobs.staged_zone(spark, z).select(*STAGED_COLUMNS)
+
+
+def salvage_failed_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Records of the pages served before the error, for dates that no complete run covers."""
+    z = jobs.Zones.fresh(spark, "salvage")
+    return jobs.salvage(spark, tables.responses(spark, base), tables.feeds(spark, base), z).select(*STAGED_COLUMNS)
+
+
+def extract_checked_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Extract with a check that lets only JSON arrays pass, so that error pages sent as 200 end a date."""
+    z = jobs.Zones.fresh(spark, "checked")
+    check = starts_as_array(F.col("body"))
+    jobs.extract(spark, tables.responses(spark, base), tables.feeds(spark, base), z, check=check)
+    return raw_zone.read_landed_pages(spark, z.raw).select("feed_id", "ds", "page", "source_stem", "body")
+
+
 def stage_raw_zone(spark: SparkSession, base: str) -> DataFrame:
     """Convert the listed raw zone's page files to Avro, one output per source stem."""
+    return files.stage_files(spark, tables.raw_files(spark, base), new_work_dir(spark, "raw-stage"))
+
+
+def raw_zone_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Every raw-zone page file that staging rejects, with its first violation."""
     prepare(spark)
-    files = raw_zone.select_json_files(tables.raw_files(spark, base)).select(
-        "path", "conn_id", F.col("ds").try_cast("date").alias("ds"), "source_stem", "page",
-        F.col("content").alias("body"),
-    )
-    judged = staging.judge_pages(files)
-    records = staging.explode_records(judged, ["conn_id", "ds", "source_stem", "path"])
-    root = new_work_dir(spark, "raw-stage")
-    (
-        records.select(*SALES_FIELD_NAMES, "ds", "conn_id", "source_stem")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .format(AVRO).option("avroSchema", zones.sales_avro_schema())
-        .partitionBy("ds", "conn_id", "source_stem").save(f"{root}/stg")
-    )
-    rejects = judged.where(F.col("reason").isNotNull()).select("path", "conn_id", "ds", "source_stem", "pos", "field", "reason")
-    zones.write_table(rejects, f"{root}/rejects", ["ds"])
-    schema = "client string, purchase_date string, product string, price int, ds date, conn_id string, source_stem string"
-    try:
-        back = spark.read.schema(schema).format(AVRO).load(f"{root}/stg")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        back = spark.createDataFrame([], schema)
-    return back.select(
-        "conn_id", "ds", "source_stem", raw_zone.stem_page(F.col("source_stem")).alias("page"), *SALES_FIELD_NAMES
-    )
+    return files.file_rejects(tables.raw_files(spark, base))
+
+
+def convert_new_raw_files(spark: SparkSession, base: str) -> DataFrame:
+    """Convert the raw-zone pages that the existing staging zone lacks or that changed since."""
+    z = _zone_with_existing(spark, base, "convert")
+    listing, staged = tables.raw_files(spark, base), tables.staged_sales(spark, base)
+    return files.convert_new_files(spark, listing, tables.feeds(spark, base), staged, z).select(*STAGED_COLUMNS)
+
+
+def curated_sales(spark: SparkSession, base: str) -> DataFrame:
+    """The cleaned sales table for analysts, from everything the API delivered."""
+    root = new_work_dir(spark, "curated")
+    _records(spark, base).write.parquet(f"{root}/records")
+    zones.write_table(quality.curated_sales(spark.read.parquet(f"{root}/records")), f"{root}/sales", ["ds"])
+    columns = ["ds", "feed_id", "source_stem", "client", "purchase_day", "product", "price"]
+    return spark.read.parquet(f"{root}/sales").select(*columns)
 
 
 def dedupe_staged_sales(spark: SparkSession, base: str) -> DataFrame:
@@ -198,6 +218,18 @@ def rerun_record_diff(spark: SparkSession, base: str) -> DataFrame:
     return quality.rerun_record_diff(ex.complete_pages(), ex.runs)
 
 
+def reload_change_feed(spark: SparkSession, base: str) -> DataFrame:
+    """The staged records that a reload of all captured dates adds and removes."""
+    ex = _extraction(spark, base)
+    reloaded = ex.runs.where("counts").select("feed_id", "ds")
+    before = tables.staged_sales(spark, base).join(reloaded, ["feed_id", "ds"], "left_semi")
+    return loads.change_feed(before, staging.staged_records(ex.pages()))
+
+
+def feed_daily_revenue_by_purchase_hour(spark: SparkSession, base: str) -> DataFrame:
+    return quality.revenue_by_purchase_hour(_records(spark, base))
+
+
 def product_name_variants(spark: SparkSession, base: str) -> DataFrame:
     return quality.product_name_variants(_records(spark, base))
 
@@ -296,6 +328,14 @@ def new_clients_daily(spark: SparkSession, base: str) -> DataFrame:
     return sales.new_clients_daily(tables.staged_sales(spark, base))
 
 
+def client_retention_monthly(spark: SparkSession, base: str) -> DataFrame:
+    return sales.client_retention_monthly(tables.staged_sales(spark, base))
+
+
+def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    return sales.products_bought_together(tables.staged_sales(spark, base))
+
+
 def read_staged_dates(spark: SparkSession, base: str, start: str = READ_START, end: str = READ_END) -> DataFrame:
     rows = sales.read_dates(tables.staged_sales(spark, base), start, end)
     return rows.select(*STAGED_COLUMNS, "loaded_at")

@@ -120,6 +120,11 @@ def object_keys(element: Column) -> Column:
     return F.map_keys(F.try_variant_get(element, "$", "map<string,variant>"))
 
 
+def starts_as_array(body: Column) -> Column:
+    """True when the body's first character other than white space is ``[``."""
+    return F.coalesce(body.rlike(r"\A\s*\["), F.lit(False))
+
+
 def is_empty_array_text(body: Column) -> Column:
     """True when the body, with all white space removed, is exactly ``[]``."""
     return F.coalesce(body.rlike(r"\A\s*\[\s*\]\s*\z"), F.lit(False))

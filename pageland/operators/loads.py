@@ -163,28 +163,6 @@ def load_outcomes(
     )
 
 
-def audit_counts(runs: DataFrame, rejects: DataFrame, records: DataFrame) -> DataFrame:
-    """pages, rejected_pages and records of each (feed_id, ds) with a counting run."""
-    counting = runs.where("counts").select(
-        "feed_id", F.col("ds").try_cast("date").alias("ds"), F.col("accepted").cast("bigint").alias("pages")
-    )
-    rejected = rejects.groupBy("feed_id", "ds").agg(F.count("*").alias("rejected_pages"))
-    staged_n = records.groupBy("feed_id", "ds").agg(F.count("*").alias("records"))
-    return counting.join(rejected, ["feed_id", "ds"], "left").join(staged_n, ["feed_id", "ds"], "left").select(
-        "feed_id",
-        "ds",
-        "pages",
-        F.coalesce("rejected_pages", F.lit(0)).cast("bigint").alias("rejected_pages"),
-        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-    )
-
-
-def replace_pairs(staged: DataFrame, fresh: DataFrame, reloaded: DataFrame) -> DataFrame:
-    """Staging zone after replacing every pair in ``reloaded`` by its ``fresh`` rows."""
-    kept = staged.select(*STAGED_OUT).join(reloaded.select("feed_id", "ds"), ["feed_id", "ds"], "left_anti")
-    return kept.unionByName(fresh.select(*STAGED_OUT))
-
-
 def replace_pages(staged: DataFrame, fresh: DataFrame, new_pages: DataFrame) -> DataFrame:
     """Staging zone after replacing every (feed_id, ds, source_stem) in ``new_pages``."""
     keys = new_pages.select("feed_id", "ds", "source_stem")
@@ -202,3 +180,39 @@ def stale_pages(staged: DataFrame, runs: DataFrame, pages: DataFrame) -> DataFra
         .groupBy("feed_id", "ds", "source_stem")
         .agg(F.count("*").alias("records"))
     )
+
+
+def change_feed(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The records that a reload adds and removes, whatever page they stand on.
+
+    One row per distinct record with more copies after the reload ('insert') or before it
+    ('delete'), and the number of copies. Both sides go through one aggregation.
+    """
+    record = ["feed_id", "ds", *SALES_FIELD_NAMES]
+    counted = before.select(*record, F.lit(-1).alias("n")).unionByName(after.select(*record, F.lit(1).alias("n")))
+    change = counted.groupBy(*record).agg(F.sum("n").alias("n")).where(F.col("n") != 0)
+    kind = F.when(F.col("n") > 0, F.lit("insert")).otherwise(F.lit("delete"))
+    return change.select(*record, kind.alias("change"), F.abs("n").alias("copies"))
+
+
+def files_of_feeds(files: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Add feed_id and the date ds to raw-zone files; files of other folders are left out.
+
+    A folder that several feeds name belongs to the lowest feed_id.
+    """
+    owners = feeds.groupBy("conn_id").agg(F.min("feed_id").alias("feed_id"))
+    dated = files.withColumn("ds", _strict_date(F.col("ds"))).where(F.col("ds").isNotNull())
+    return dated.join(owners, "conn_id")
+
+
+def due_files(files: DataFrame, staged: DataFrame) -> DataFrame:
+    """The files of every page that staging lacks, or that has a file newer than its records.
+
+    files has feed_id, ds, source_stem and modified_at; staged has loaded_at beside the same
+    keys. Files that share these keys form one page and are due together.
+    """
+    page = ["feed_id", "ds", "source_stem"]
+    changed = files.groupBy(*page).agg(F.max("modified_at").alias("changed_at"))
+    loaded = staged.groupBy(*page).agg(F.max("loaded_at").alias("loaded_at"))
+    current = changed.join(loaded, page).where(F.col("changed_at") <= F.col("loaded_at"))
+    return files.join(current, page, "left_anti")

@@ -20,7 +20,7 @@ run (a hot date) never lands in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageland.functions.records import is_empty_array_text
@@ -33,15 +33,18 @@ def feed_rules(feeds: DataFrame) -> DataFrame:
     return feeds.select(*RULE_COLUMNS)
 
 
-def final_attempts(responses: DataFrame, rules: DataFrame) -> DataFrame:
+def final_attempts(responses: DataFrame, rules: DataFrame, check: Column | None = None) -> DataFrame:
     """Key-only view: one row per (run_id, page) describing its final (highest) attempt.
 
     Columns: run_id, page, feed_id, ds (date), status, response_id, page_first_at,
-    good, check_stop. The body is read to compute the ``[]`` flag but not shuffled.
+    good, check_stop. The body is read for the response check but not shuffled.
+    ``check``, a condition over the columns of responses, is true for a response to accept;
+    it replaces the feeds' ``check_nonempty`` rule.
     Repeated deliveries are identical rows and leave every max-by-attempt value
     unchanged, so no de-duplication is needed.
     """
-    check = F.coalesce(F.col("check_nonempty"), F.lit(False))
+    if check is None:
+        check = ~(F.coalesce(F.col("check_nonempty"), F.lit(False)) & is_empty_array_text(F.col("body")))
     rows = responses.where(F.col("page") >= 1).join(rules.select("feed_id", "check_nonempty"), "feed_id", "left")
     rows = rows.select(
         "run_id",
@@ -52,18 +55,18 @@ def final_attempts(responses: DataFrame, rules: DataFrame) -> DataFrame:
         "status",
         "response_id",
         "fetched_at",
-        (check & is_empty_array_text(F.col("body"))).alias("empty_checked"),
+        (~F.coalesce(check, F.lit(False))).alias("refused"),
     )
     final = rows.groupBy("run_id", "page").agg(
         F.max_by("status", "attempt").alias("status"),
         F.max_by("response_id", "attempt").alias("response_id"),
-        F.max_by("empty_checked", "attempt").alias("empty_checked"),
+        F.max_by("refused", "attempt").alias("refused"),
         F.min("feed_id").alias("feed_id"),
         F.min("ds").alias("ds"),
         F.min("fetched_at").alias("page_first_at"),
     )
     ok = F.coalesce(F.col("status") == 200, F.lit(False))
-    check_stop = ok & F.coalesce(F.col("empty_checked"), F.lit(False))
+    check_stop = ok & F.col("refused")
     return final.select(
         "run_id",
         "page",
@@ -191,13 +194,28 @@ def complete_run_pages(responses: DataFrame, final: DataFrame, runs: DataFrame)
     return page_bodies(responses, keys).select("run_id", *_page_columns())
 
 
+def best_failed_runs(runs: DataFrame) -> DataFrame:
+    """Of each (feed_id, ds) without a complete run, the run that accepted the most pages.
+
+    Ties go to the run that started last, then to the higher run_id. Runs without an accepted
+    page have nothing to give and are left out.
+    """
+    order = F.struct("accepted", "started_at", "run_id")
+    return (
+        runs.groupBy("feed_id", "ds")
+        .agg(F.bool_or("complete").alias("covered"), F.max_by(F.struct("run_id", "accepted", "end_page"), order).alias("best"))
+        .where(~F.col("covered") & (F.col("best.accepted") > 0))
+        .select("best.run_id", "best.end_page")
+    )
+
+
 class Extraction:
     """The derived frames of one extraction over captured responses."""
 
-    def __init__(self, responses: DataFrame, feeds: DataFrame):
+    def __init__(self, responses: DataFrame, feeds: DataFrame, check: Column | None = None):
         self.responses = responses
         self.rules = feed_rules(feeds)
-        self.final = final_attempts(responses, self.rules)
+        self.final = final_attempts(responses, self.rules, check)
         self.runs = run_table(self.final, self.rules)
 
     def pages(self) -> DataFrame:
@@ -208,6 +226,10 @@ class Extraction:
         """Accepted pages of every complete run, counting or not."""
         return complete_run_pages(self.responses, self.final, self.runs)
 
+    def salvaged_pages(self) -> DataFrame:
+        """Pages served before the error, for the dates that no complete run covers."""
+        return page_bodies(self.responses, _page_keys(self.final, best_failed_runs(self.runs))).select(*_page_columns())
+
     def run_outcomes(self) -> DataFrame:
         return self.runs.select(
             "run_id", "feed_id", "ds", "started_at", "accepted", "end_page", "end_status", "outcome", "counts"

@@ -20,6 +20,8 @@ STATEMENTS = {
     "dedupe_staged_sales": "operators/dedupe_staged_sales.sql",
     "price_anomalies": "operators/price_anomalies.sql",
     "new_clients_daily": "operators/new_clients_daily.sql",
+    "client_retention_monthly": "operators/client_retention_monthly.sql",
+    "products_bought_together": "operators/products_bought_together.sql",
     "read_staged_dates": "operators/read_staged_dates.sql",
     "late_responses": "operators/late_responses.sql",
     "feed_daily_health": "operators/feed_daily_health.sql",

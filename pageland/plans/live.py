@@ -35,8 +35,11 @@ def fetch_requests(pairs: DataFrame, feeds: DataFrame) -> list[dict]:
 
 
 def fetch(spark: SparkSession, pairs: DataFrame, feeds: DataFrame, transport: str | None = None,
-          retries: int = 2, retry_delay: float = 1.0, timeout: float = 30.0) -> DataFrame:
-    """Responses of the live API for the given pairs, shaped like captured responses."""
+          retries: int = 2, retry_delay: float = 1.0, timeout: float = 30.0, **options: str) -> DataFrame:
+    """Responses of the live API for the given pairs, shaped like captured responses.
+
+    Further options of the source (``check``, ``headers``, ``params``) are passed on.
+    """
     paged_http.register(spark)
     requests = fetch_requests(pairs, feeds)
     reader = (
@@ -45,6 +48,7 @@ def fetch(spark: SparkSession, pairs: DataFrame, feeds: DataFrame, transport: st
         .option("retries", str(retries))
         .option("retry_delay", str(retry_delay))
         .option("timeout", str(timeout))
+        .options(**options)
     )
     if transport:
         reader = reader.option("transport", transport)
@@ -62,15 +66,17 @@ def fetch(spark: SparkSession, pairs: DataFrame, feeds: DataFrame, transport: st
         F.current_timestamp().alias("fetched_at"),
         F.lit(0).alias("elapsed_ms"),
         "error",
+        "refused",
     )
 
 
 def fetch_and_land(spark: SparkSession, feeds: DataFrame, requests: DataFrame, raw_dir: str,
-                   transport: str | None = None, retries: int = 2, retry_delay: float = 1.0) -> DataFrame:
+                   transport: str | None = None, retries: int = 2, retry_delay: float = 1.0,
+                   **options: str) -> DataFrame:
     """Fetch every date of the valid load requests, land accepted pages, return run outcomes."""
     pairs = loads.requested_pairs(requests, feeds).select("feed_id", "ds")
-    responses = fetch(spark, pairs, feeds, transport, retries, retry_delay).checkpoint(eager=True)
-    ex = Extraction(responses, feeds)
+    responses = fetch(spark, pairs, feeds, transport, retries, retry_delay, **options).checkpoint(eager=True)
+    ex = Extraction(responses, feeds, check=~F.col("refused"))
     pages = ex.pages().join(feeds.select("feed_id", "conn_id"), "feed_id")
     zones.write_raw_pages(pages, raw_dir, zones.new_load_id())
     return ex.run_outcomes()

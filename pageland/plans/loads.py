@@ -17,9 +17,10 @@ the owner of the zone expires them by their ``load_id``, which begins with the t
 from __future__ import annotations
 
 from dataclasses import dataclass
+from dataclasses import replace as replace_fields
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageland.config import new_work_dir, prepare
@@ -77,7 +78,7 @@ class LoadResult:
         return staged_zone(spark, self.zones).join(self.pairs.select(*PAIR), PAIR, "left_semi")
 
 
-def _read(spark: SparkSession, path: str, schema: str, kind: str = "parquet") -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str, kind: str = "parquet") -> DataFrame:
     """The table at path, empty if nothing was written there yet."""
     try:
         return spark.read.schema(schema).format(kind).load(path)
@@ -89,7 +90,7 @@ def _read(spark: SparkSession, path: str, schema: str, kind: str = "parquet") ->
 
 def read_audit(spark: SparkSession, zones_: Zones) -> DataFrame:
     """The latest audit mark of each feed and date."""
-    marks = _read(spark, zones_.audit, MARK_SCHEMA)
+    marks = read_or_empty(spark, zones_.audit, MARK_SCHEMA)
     latest = marks.groupBy(*PAIR).agg(F.max("load_id").alias("load_id"))
     return marks.join(latest, [*PAIR, "load_id"]).select(*marks.columns)
 
@@ -97,17 +98,28 @@ def read_audit(spark: SparkSession, zones_: Zones) -> DataFrame:
 def staged_zone(spark: SparkSession, zones_: Zones) -> DataFrame:
     """The records that the latest marks name: ds, feed_id, source_stem and the four fields."""
     current = read_audit(spark, zones_).select(*PAIR, "load_id")
-    rows = _read(spark, zones_.stage, STAGE_SCHEMA, AVRO).join(current, [*PAIR, "load_id"], "left_semi")
+    rows = read_or_empty(spark, zones_.stage, STAGE_SCHEMA, AVRO).join(current, [*PAIR, "load_id"], "left_semi")
     return rows.select(*STAGE_KEYS, *SALES_FIELD_NAMES)
 
 
+def loaded_pages(spark: SparkSession, zones_: Zones) -> DataFrame:
+    """When each staged page was loaded: feed_id, ds, source_stem, loaded_at."""
+    pages = staged_zone(spark, zones_).select(*STAGE_KEYS).distinct()
+    return pages.join(read_audit(spark, zones_).select(*PAIR, "loaded_at"), PAIR)
+
+
 def extract(spark: SparkSession, responses: DataFrame, feeds: DataFrame, zones_: Zones,
-            dates: list[str] | None = None, one_file_per_page: bool = False) -> LoadResult:
-    """Walk the captured runs and land the accepted pages of the counting runs."""
+            dates: list[str] | None = None, one_file_per_page: bool = False,
+            check: Column | None = None) -> LoadResult:
+    """Walk the captured runs and land the accepted pages of the counting runs.
+
+    ``check`` is the caller's own response check, a condition over the columns of responses
+    that is true for a response to accept. The first 200 response that fails it ends its run.
+    """
     prepare(spark)
     if dates is not None:
         responses = responses.where(F.col("ds").isin(dates))
-    ex = Extraction(responses, feeds)
+    ex = Extraction(responses, feeds, check)
     # The key-only final attempts are small (one row per page); materialising them
     # in the checkpoint folder lets the run table and the landing reuse one scan.
     ex.final = ex.final.checkpoint(eager=True)
@@ -124,13 +136,7 @@ def extract(spark: SparkSession, responses: DataFrame, feeds: DataFrame, zones_:
 
 
 def _judged(spark: SparkSession, result: LoadResult, dates: list[str] | None) -> DataFrame:
-    landed_schema = "feed_id bigint, source_stem string, body string, load_id string, ds date"
-    try:
-        landed = read_landed_pages(spark, result.zones.raw, dates)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        landed = spark.createDataFrame([], landed_schema)
+    landed = read_landed_pages(spark, result.zones.raw, dates)
     wanted = result.pairs.select(*PAIR, F.col("raw_id").alias("load_id"))
     landed = landed.join(wanted, [*PAIR, "load_id"], "left_semi")
     return staging.judge_pages(landed.select("feed_id", "ds", "source_stem", "body"))
@@ -154,20 +160,33 @@ def _marks(result: LoadResult, judged: DataFrame, load_id: str) -> DataFrame:
 
 
 def stage(spark: SparkSession, result: LoadResult, dates: list[str] | None = None,
-          replace: str = "pair") -> LoadResult:
+          replace: str = "pair", strict: bool = False) -> LoadResult:
     """Stage the landed pages of the loaded pairs, quarantine bad ones, then write marks.
 
     ``replace="pair"`` replaces each loaded (ds, feed_id) wholly (pages a shorter
     rerun lacks disappear); ``replace="page"`` replaces only the valid pages of the
-    new load, as a per-file rewrite does, and carries the others over. The judged pages
-    are persisted for the three writes, so each body is parsed once.
+    new load, as a per-file rewrite does, and carries the others over. With ``strict``, a
+    pair with any bad page gets no mark and so keeps its earlier records; its bad pages are
+    in quarantine.
     """
     prepare(spark)
+    return publish(spark, result, _judged(spark, result, dates), replace, strict)
+
+
+def publish(spark: SparkSession, result: LoadResult, judged: DataFrame, replace: str = "pair",
+            strict: bool = False) -> LoadResult:
+    """Write the records, rejects and marks of judged pages, as :func:`stage` describes.
+
+    The judged pages are persisted for the three writes, so each body is parsed once.
+    """
     if replace not in ("pair", "page"):
         raise ValueError(f"replace must be 'pair' or 'page', not {replace!r}")
     load_id = zones.new_load_id()
-    judged = _judged(spark, result, dates).persist(StorageLevel.MEMORY_AND_DISK)
+    judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if strict:
+            bad = judged.where(F.col("reason").isNotNull()).select(*PAIR).distinct()
+            result = replace_fields(result, pairs=result.pairs.join(bad, PAIR, "left_anti").checkpoint(eager=True))
         records = staging.explode_records(judged, STAGE_KEYS).select(*STAGE_KEYS, *SALES_FIELD_NAMES)
         if replace == "page":
             valid = judged.where(F.col("reason").isNull()).select(*STAGE_KEYS)
@@ -181,9 +200,29 @@ def stage(spark: SparkSession, result: LoadResult, dates: list[str] | None = Non
 
 
 def load(spark: SparkSession, responses: DataFrame, feeds: DataFrame, zones_: Zones,
-         dates: list[str] | None = None, replace: str = "pair") -> LoadResult:
+         dates: list[str] | None = None, replace: str = "pair", strict: bool = False) -> LoadResult:
     """Extract then stage the given dates (every captured date when ``dates`` is None)."""
-    return stage(spark, extract(spark, responses, feeds, zones_, dates), dates, replace)
+    return stage(spark, extract(spark, responses, feeds, zones_, dates), dates, replace, strict)
+
+
+def salvage(spark: SparkSession, responses: DataFrame, feeds: DataFrame, zones_: Zones) -> DataFrame:
+    """Records of the pages served before the error, for dates that no complete run covers.
+
+    Any error quietly ends a date here, so what is salvaged may be part of a day. It stands
+    beside the loaded records under a load without audit marks: readers of the staging zone
+    don't see it, and the dates still count as missing. Bad pages are quarantined.
+    """
+    prepare(spark)
+    load_id = zones.new_load_id()
+    pages = Extraction(responses, feeds).salvaged_pages()
+    judged = staging.judge_pages(pages.select(*STAGE_KEYS, "body")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        zones.write_staged(staging.explode_records(judged, STAGE_KEYS), zones_.stage, load_id)
+        zones.write_rejects(judged.where(F.col("reason").isNotNull()), zones_.rejects, load_id)
+    finally:
+        judged.unpersist()
+    rows = read_or_empty(spark, zones_.stage, STAGE_SCHEMA, AVRO).where(F.col("load_id") == load_id)
+    return rows.select(*STAGE_KEYS, *SALES_FIELD_NAMES)
 
 
 def load_pairs(spark: SparkSession, responses: DataFrame, feeds: DataFrame, zones_: Zones,
@@ -205,21 +244,23 @@ def adopt_staging(staged: DataFrame, zones_: Zones) -> None:
     zones.write_marks(marks, zones_.audit)
 
 
-def resume_load(spark: SparkSession, responses: DataFrame, feeds: DataFrame, zones_: Zones) -> None:
+def resume_load(spark: SparkSession, responses: DataFrame, feeds: DataFrame, zones_: Zones,
+                strict: bool = False) -> None:
     """Finish an interrupted load: stage what has landed, then load what has not.
 
     A pair whose latest landing has an audit mark is done. Landed pages without one are staged
     as they are, without a look at the capture or the API. Only pairs that never landed are
-    extracted, so any number of interrupted attempts converge.
+    extracted, so any number of interrupted attempts converge. Resume a strict load with
+    ``strict``, or the dates that it held back are staged without their bad pages.
     """
     prepare(spark)
-    landed = _read(spark, zones_.landed, LANDED_SCHEMA)
+    landed = read_or_empty(spark, zones_.landed, LANDED_SCHEMA)
     latest = landed.groupBy(*PAIR).agg(F.max("raw_id").alias("raw_id"))
-    marked = _read(spark, zones_.audit, MARK_SCHEMA).select(*PAIR, "raw_id")
+    marked = read_or_empty(spark, zones_.audit, MARK_SCHEMA).select(*PAIR, "raw_id")
     waiting = landed.join(latest, [*PAIR, "raw_id"], "left_semi").join(marked, [*PAIR, "raw_id"], "left_anti")
     # Both lists depend on marks that the next steps add to, so they are fixed first.
     waiting = waiting.select("feed_id", "ds", "pages", "raw_id").checkpoint(eager=True)
     known = latest.select("feed_id", F.date_format("ds", "yyyy-MM-dd").alias("ds")).checkpoint(eager=True)
     if not waiting.isEmpty():
-        stage(spark, LoadResult(pairs=waiting, zones=zones_))
-    load(spark, responses.join(known, PAIR, "left_anti"), feeds, zones_)
+        stage(spark, LoadResult(pairs=waiting, zones=zones_), strict=strict)
+    load(spark, responses.join(known, PAIR, "left_anti"), feeds, zones_, strict=strict)

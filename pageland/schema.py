@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import types as T
-
 # Avro writer class shipped inside spark-sql; the short name "avro" needs the
 # external spark-avro package, the class name does not.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -19,7 +17,6 @@ SALES_FIELDS: list[tuple[str, str, str | None]] = [
 ]
 
 SALES_FIELD_NAMES = [name for name, _, _ in SALES_FIELDS]
-STRING_FIELDS = [name for name, kind, _ in SALES_FIELDS if kind == "string"]
 
 
 def sales_avro_schema(name: str = "Sales", with_source: bool = False) -> str:
@@ -39,13 +36,6 @@ def sales_avro_schema(name: str = "Sales", with_source: bool = False) -> str:
     return json.dumps({"type": "record", "name": name, "fields": fields})
 
 
-SALES_STRUCT = T.StructType(
-    [
-        T.StructField(name, T.IntegerType() if kind == "int" else T.StringType(), False)
-        for name, kind, _ in SALES_FIELDS
-    ]
-)
-
 # Column order of staged rows produced from API responses.
 STAGED_COLUMNS = ["ds", "feed_id", "source_stem", *SALES_FIELD_NAMES]
 

@@ -3,18 +3,22 @@
 ``spark.read.format("paged_http")`` with a ``requests`` option (JSON list of
 {feed_id, ds, base_url, endpoint, method, token_env, end_statuses, max_pages,
 check_nonempty}) returns one row per response: feed_id, ds, page, attempt, status,
-body, error. Each (feed, date) is one input partition, fetched sequentially from
+body, error, refused. Each (feed, date) is one input partition, fetched sequentially from
 page 1 because the page count is unknown up front; dates run in parallel across
 tasks.
 
 Paging rules: a 200 page is kept and the next one requested; a status in the
-feed's ``end_statuses`` ends the date; for feeds with ``check_nonempty`` a body
-that is ``[]`` ends it too; 429, 5xx and connection errors are retried
+feed's ``end_statuses`` ends the date, and so does a 200 response that the response
+check refuses: no later page is requested. The check is an importable callable given
+with the ``check`` option (``"package.module:function"``); it gets the response
+(status, body, page, attempt) and the request of the run, and returns true to accept.
+Without it, feeds with ``check_nonempty`` refuse a body that is ``[]``. 429, 5xx and connection errors are retried
 ``retries`` times, ``retry_delay`` seconds apart, before the date is reported as
 failed; any other status fails the date at once; more than ``max_pages`` pages
 fails it. The token is read on the executor from the environment variable the
 feed names and sent as the ``Authorization`` header; it never enters a plan, a
-row or a log line. Filters are not pushed into the source: dates are options.
+row or a log line. The ``headers`` and ``params`` options, JSON objects, add the
+caller's own headers and query parameters to every request. Filters are not pushed into the source: dates are options.
 
 The HTTP call goes through a *transport*, a callable (method, url, params,
 headers, timeout) -> (status, body). The default uses :mod:`urllib`; tests pass
@@ -35,7 +39,7 @@ from http.client import HTTPException
 from typing import Callable, Iterator
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 RESPONSE_SCHEMA = StructType(
     [
@@ -46,6 +50,7 @@ RESPONSE_SCHEMA = StructType(
         StructField("status", IntegerType()),
         StructField("body", StringType()),
         StructField("error", StringType()),
+        StructField("refused", BooleanType()),
     ]
 )
 
@@ -63,13 +68,18 @@ def urllib_transport(method: str, url: str, params: dict, headers: dict, timeout
         return err.code, err.read().decode("utf-8", errors="replace")
 
 
-def load_transport(spec: str | None) -> Transport:
+def imported(spec: str | None, default: Callable) -> Callable:
+    """The callable that ``package.module:function`` names."""
     if not spec:
-        return urllib_transport
+        return default
     module, _, name = spec.partition(":")
     return getattr(importlib.import_module(module), name)
 
 
+def accepts_by_feed_rule(response: dict, request: dict) -> bool:
+    return not (request.get("check_nonempty") and "".join((response["body"] or "").split()) == "[]")
+
+
 class _DatePartition(InputPartition):
     def __init__(self, request: dict):
         self.request = request
@@ -79,12 +89,13 @@ def _retryable(status: int | None) -> bool:
     return status is None or status == 429 or 500 <= status <= 599
 
 
-def fetch_date(request: dict, transport: Transport, retries: int, retry_delay: float,
-               timeout: float) -> Iterator[tuple]:
+def fetch_date(request: dict, transport: Transport, retries: int, retry_delay: float, timeout: float,
+               check: Callable[[dict, dict], bool] = accepts_by_feed_rule,
+               own_headers: dict | None = None, own_params: dict | None = None) -> Iterator[tuple]:
     """Yield one row per response of one (feed, date), stopping as the paging rules say."""
     feed_id, ds = int(request["feed_id"]), request["ds"]
     token = os.environ.get(request.get("token_env") or "", "")
-    headers = {"Authorization": token} if token else {}
+    headers = {**(own_headers or {}), **({"Authorization": token} if token else {})}
     url = request["base_url"].rstrip("/") + "/" + request["endpoint"].lstrip("/")
     ends = set(request.get("end_statuses") or [404])
     max_pages = request.get("max_pages")
@@ -92,11 +103,14 @@ def fetch_date(request: dict, transport: Transport, retries: int, retry_delay: f
     while True:
         for attempt in range(1, retries + 2):
             try:
-                status, body = transport(request.get("method", "GET"), url, {"date": ds, "page": page}, headers, timeout)
+                params = {**(own_params or {}), "date": ds, "page": page}
+                status, body = transport(request.get("method", "GET"), url, params, headers, timeout)
                 error = None
             except (OSError, HTTPException) as err:
                 status, body, error = None, None, type(err).__name__
-            yield (feed_id, ds, page, attempt, status, body, error)
+            response = {"status": status, "body": body, "page": page, "attempt": attempt}
+            refused = status == 200 and not check(response, request)
+            yield (feed_id, ds, page, attempt, status, body, error, refused)
             if not _retryable(status) or attempt > retries:
                 break
             time.sleep(retry_delay)
@@ -104,10 +118,10 @@ def fetch_date(request: dict, transport: Transport, retries: int, retry_delay: f
             return
         if status != 200:
             return  # failed date: retries exhausted or a non-retryable status
-        if request.get("check_nonempty") and body is not None and "".join(body.split()) == "[]":
+        if refused:
             return
         if max_pages is not None and page > int(max_pages):
-            yield (feed_id, ds, page + 1, 0, None, None, "max_pages_exceeded")
+            yield (feed_id, ds, page + 1, 0, None, None, "max_pages_exceeded", False)
             return
         page += 1
 
@@ -116,6 +130,9 @@ class PagedHttpReader(DataSourceReader):
     def __init__(self, options: dict):
         self.requests = json.loads(options["requests"])
         self.transport = options.get("transport")
+        self.check = options.get("check")
+        self.headers = json.loads(options.get("headers", "{}"))
+        self.params = json.loads(options.get("params", "{}"))
         self.retries = int(options.get("retries", 2))
         self.retry_delay = float(options.get("retry_delay", 1.0))
         self.timeout = float(options.get("timeout", 30.0))
@@ -124,8 +141,10 @@ class PagedHttpReader(DataSourceReader):
         return [_DatePartition(r) for r in self.requests]
 
     def read(self, partition: _DatePartition):
-        transport = load_transport(self.transport)
-        yield from fetch_date(partition.request, transport, self.retries, self.retry_delay, self.timeout)
+        yield from fetch_date(
+            partition.request, imported(self.transport, urllib_transport), self.retries, self.retry_delay, self.timeout,
+            imported(self.check, accepts_by_feed_rule), self.headers, self.params,
+        )
 
 
 class PagedHttpDataSource(DataSource):

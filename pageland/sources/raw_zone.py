@@ -12,6 +12,11 @@ Two layouts are supported:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,8 +58,11 @@ def selection_flag() -> Column:
     return F.col("direct") & ~F.col("is_dir") & F.lower(F.col("name")).endswith(".json")
 
 
-def select_json_files(listing: DataFrame) -> DataFrame:
-    """path, conn_id, ds (text), source_stem, page and content of every selected file."""
+def select_json_files(listing: DataFrame, *extra: str) -> DataFrame:
+    """path, conn_id, ds (text), source_stem, page and content of every selected file.
+
+    ``extra`` names further columns of the listing to keep.
+    """
     entries = listing_entries(listing).where(selection_flag())
     stem = file_stem(F.col("name"))
     return entries.select(
@@ -65,6 +73,7 @@ def select_json_files(listing: DataFrame) -> DataFrame:
         stem_page(stem).alias("page"),
         "size_bytes",
         "content",
+        *extra,
     )
 
 
@@ -96,28 +105,67 @@ def read_landed_pages(spark: SparkSession, raw_dir: str, dates: list[str] | None
     """Pages landed by :func:`pageland.sinks.zones.write_raw_pages`.
 
     Columns: load_id, conn_id, ds (date), feed_id, page, source_stem, body. With ``dates`` only
-    those ``ds=`` folders are listed and read (partition pruning).
+    those ``ds=`` folders are listed and read (partition pruning). A zone that nothing has
+    landed in yet is empty.
     """
     schema = "feed_id bigint, page int, source_stem string, body string, load_id string, conn_id string, ds date"
-    df = spark.read.schema(schema).option("basePath", raw_dir).json(raw_dir)
+    try:
+        df = spark.read.schema(schema).option("basePath", raw_dir).json(raw_dir)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        df = spark.createDataFrame([], schema)
     if dates is not None:
         df = df.where(F.col("ds").isin([F.lit(d).cast("date") for d in dates]))
     return df
 
 
-def read_page_files(spark: SparkSession, date_dirs: list[str]) -> DataFrame:
-    """Whole JSON page files directly inside the given date folders (one file per page).
+def folder_entries(folders: DataFrame) -> DataFrame:
+    """What lies directly in each folder: path, is_dir and size_bytes. A missing folder is empty."""
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for folder in batch.column("path").to_pylist():
+                store, path = FileSystem.from_uri(folder)
+                found = store.get_file_info(FileSelector(path, allow_not_found=True))
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "path": pa.array([f"{folder}/{f.base_name}" for f in found], pa.string()),
+                        "is_dir": pa.array([f.type == FileType.Directory for f in found], pa.bool_()),
+                        "size_bytes": pa.array([f.size for f in found], pa.int64()),
+                    }
+                )
+
+    return folders.select("path").mapInArrow(entries, "path string, is_dir boolean, size_bytes bigint")
 
-    Reads ``*.json`` in any letter case, not recursively, each file as one document.
-    Spark skips names starting with ``_`` or ``.``. Columns: path, name, body.
+
+def read_page_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The page files below ``root/<feed folder>/<date>/``, shaped like a listing with contents.
+
+    Spark's own file readers skip names that begin with ``_`` or a dot, and a page may have
+    such a name; so executors list and read the files through Arrow. The tree is listed level
+    by level, each spread over the cluster. A file that isn't UTF-8 has null content.
     """
-    df = (
-        spark.read.option("pathGlobFilter", "*.[jJ][sS][oO][nN]")
-        .option("recursiveFileLookup", "false")
-        .text(date_dirs, wholetext=True)
-    )
-    return df.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_name").alias("name"),
-        F.col("value").alias("body"),
-    )
+    tasks = spark.sparkContext.defaultParallelism
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                store, path = FileSystem.from_uri(row["path"])
+                with store.open_input_file(path) as file:
+                    data = file.read()
+                try:
+                    text = data.decode()
+                except UnicodeDecodeError:
+                    text = None
+                shown = "/".join(["raw", *row["path"].split("/")[-3:]])
+                yield pa.RecordBatch.from_pylist(
+                    [{"path": shown, "is_dir": False, "size_bytes": row["size_bytes"], "content": text}], schema=schema
+                )
+
+    schema = pa.schema([("path", pa.string()), ("is_dir", pa.bool_()), ("size_bytes", pa.int64()), ("content", pa.string())])
+    level = spark.createDataFrame([(root.rstrip("/"),)], "path string")
+    for _ in range(2):
+        level = folder_entries(level).where("is_dir").repartition(tasks, "path")
+    files = folder_entries(level).where(~F.col("is_dir") & F.lower("path").endswith(".json"))
+    return files.repartition(tasks, "path").mapInArrow(contents, "path string, is_dir boolean, size_bytes bigint, content string")
