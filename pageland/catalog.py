@@ -28,7 +28,7 @@ READ_START, READ_END = "2022-08-09", "2023-02-08"
 
 def _extraction(spark: SparkSession, base: str) -> Extraction:
     prepare(spark)
-    return Extraction(tables.responses(spark, base), tables.feeds(spark, base))
+    return Extraction(tables.responses(spark, base), tables.feeds(spark, base)).materialized()
 
 
 def _records(spark: SparkSession, base: str) -> DataFrame:
@@ -210,7 +210,7 @@ def short_page_check(spark: SparkSession, base: str) -> DataFrame:
 
 def stale_staged_pages(spark: SparkSession, base: str) -> DataFrame:
     ex = _extraction(spark, base)
-    return loads.stale_pages(tables.staged_sales(spark, base), ex.runs, ex.pages())
+    return loads.stale_pages(tables.staged_sales(spark, base), ex.runs, ex.page_keys())
 
 
 def rerun_record_diff(spark: SparkSession, base: str) -> DataFrame:

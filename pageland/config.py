@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Page bodies are large strings; smaller Parquet batches bound reader memory.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Streams that remember every response keep that state on disk instead of in memory.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

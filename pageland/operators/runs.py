@@ -218,6 +218,21 @@ class Extraction:
         self.final = final_attempts(responses, self.rules, check)
         self.runs = run_table(self.final, self.rules)
 
+    def materialized(self) -> Extraction:
+        """The same extraction with its final attempts, keys without bodies, computed once.
+
+        All later steps use them in other ways, and would each read the bodies again for the
+        response check.
+        """
+        self.final = self.final.checkpoint(eager=True)
+        self.runs = run_table(self.final, self.rules)
+        return self
+
+    def page_keys(self) -> DataFrame:
+        """feed_id, ds, page and source_stem of the accepted pages of counting runs."""
+        *keys, _ = _page_columns()
+        return _page_keys(self.final, self.runs.where("counts")).select(*keys)
+
     def pages(self) -> DataFrame:
         """Accepted pages of counting runs (the pages the extract step lands)."""
         return accepted_pages(self.responses, self.final, self.runs)

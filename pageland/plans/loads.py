@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pageland.config import new_work_dir, prepare
 from pageland.operators import staging
 from pageland.operators.loads import replace_pages
-from pageland.operators.runs import Extraction, run_table
+from pageland.operators.runs import Extraction
 from pageland.schema import AVRO, SALES_FIELD_NAMES
 from pageland.sinks import zones
 from pageland.sources.raw_zone import read_landed_pages
@@ -119,11 +119,8 @@ def extract(spark: SparkSession, responses: DataFrame, feeds: DataFrame, zones_:
     prepare(spark)
     if dates is not None:
         responses = responses.where(F.col("ds").isin(dates))
-    ex = Extraction(responses, feeds, check)
-    # The key-only final attempts are small (one row per page); materialising them
-    # in the checkpoint folder lets the run table and the landing reuse one scan.
-    ex.final = ex.final.checkpoint(eager=True)
-    ex.runs = run_table(ex.final, ex.rules).checkpoint(eager=True)
+    ex = Extraction(responses, feeds, check).materialized()
+    ex.runs = ex.runs.checkpoint(eager=True)
     raw_id = zones.new_load_id()
     pairs = ex.runs.where("counts").select(
         "feed_id", F.col("ds").try_cast("date").alias("ds"),

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageland.operators import monitoring, sales, staging
+from pageland.operators.runs import Extraction
 from pageland.plans import loads as jobs
 from pageland.schema import AVRO, SALES_FIELD_NAMES
 from pageland.sinks import zones
@@ -40,12 +41,14 @@ def _run(stream: DataFrame, handler, checkpoint: str, once: bool = True) -> None
 
 def _capture(batch: DataFrame, batch_id: int, capture_dir: str) -> list[str]:
     """Append the batch to the capture table (idempotently) and return the dates it touched."""
-    batch.write.mode("overwrite").parquet(f"{capture_dir}/batch_id={batch_id}")
+    batch.write.mode("overwrite").partitionBy("ds").parquet(f"{capture_dir}/batch_id={batch_id}")
     return [r.ds for r in batch.select("ds").distinct().collect()]
 
 
-def _captured(spark: SparkSession, capture_dir: str, dates: list[str]) -> DataFrame:
-    return spark.read.parquet(capture_dir).drop("batch_id").where(F.col("ds").isin(dates))
+def _captured(batch: DataFrame, capture_dir: str, dates: list[str]) -> DataFrame:
+    """All that was captured for the dates; only their folders are read."""
+    captured = batch.sparkSession.read.schema(batch.schema).parquet(capture_dir)
+    return captured.where(F.col("ds").isin(dates)).select(*batch.columns)
 
 
 def stage_responses_stream(stream: DataFrame, feeds: DataFrame, zones_: jobs.Zones, state_dir: str,
@@ -57,7 +60,7 @@ def stage_responses_stream(stream: DataFrame, feeds: DataFrame, zones_: jobs.Zon
         spark = batch.sparkSession
         dates = _capture(batch, batch_id, capture_dir)
         if dates:
-            jobs.load(spark, _captured(spark, capture_dir, dates), feeds, zones_, dates=dates)
+            jobs.load(spark, _captured(batch, capture_dir, dates), feeds, zones_, dates=dates)
 
     _run(stream, handle, f"{state_dir}/checkpoint", once)
 
@@ -72,13 +75,10 @@ def daily_totals_stream(stream: DataFrame, feeds: DataFrame, totals_dir: str, st
     capture_dir = f"{state_dir}/capture"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         dates = _capture(batch, batch_id, capture_dir)
         if not dates:
             return
-        from pageland.operators.runs import Extraction
-
-        ex = Extraction(_captured(spark, capture_dir, dates), feeds)
+        ex = Extraction(_captured(batch, capture_dir, dates), feeds).materialized()
         totals = sales.sales_summary(staging.staged_records(ex.pages()))
         pairs = ex.runs.select("feed_id", "ds").distinct()
         rows = pairs.join(totals, ["feed_id", "ds"], "left").na.fill(0, ["records", "revenue", "clients", "negative"])
