@@ -171,8 +171,8 @@ def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2, frequent: in
     n_tokens, n_known (tokens seen in training), train_tokens, base_score, the log10
     probability under smoothed word counts alone, and score, that under the model.
 
-    Null text is empty and has the end token only. A row without a doc_id is trained on. Rows
-    with the same doc_id are scored once. Without training texts all scores are those of an
+    Null text is empty and has the end token only. A row without a doc_id is trained on. Every
+    row gets a score of its own, repeated rows too. Without training texts all scores are those of an
     untrained model. Other columns are ignored.
     """
     out = F.coalesce(fold(F.col("doc_id"), folds) == held_out, F.lit(False))
@@ -224,16 +224,15 @@ def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2, frequent: in
             )
 
     schema = "doc_id long, n_tokens long, n_frequent long, by_class double, by_count double, rare array<long>"
-    scored = written(docs.mapInArrow(score, schema), "scores").dropDuplicates(["doc_id"])
+    scored = written(docs.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scores")
     looked_up = (
-        scored.select("doc_id", F.explode("rare").alias("word"))
+        scored.select("row", F.explode("rare").alias("word"))
         .join(counts, "word", "left")
-        .groupBy("doc_id")
+        .groupBy("row")
         .agg(F.count("count").alias("n_rare"), F.sum(F.log10(F.coalesce("count", F.lit(0)) + 1)).alias("by_rare"))
-        .withColumnRenamed("doc_id", "of")
     )
     counted = F.col("by_count") + F.coalesce("by_rare", F.lit(0.0))
-    return scored.join(looked_up, F.col("doc_id").eqNullSafe(F.col("of")), "left").select(
+    return scored.join(looked_up, "row", "left").select(
         "doc_id",
         out.alias("held_out"),
         "n_tokens",
