@@ -90,3 +90,27 @@ def test_a_truncated_reply_is_retried():
     request = {"feed_id": 1, "ds": "2022-08-09", "base_url": "http://x.example", "endpoint": "sales"}
     rows = list(fetch_date(request, transport, retries=1, retry_delay=0, timeout=1))
     assert [(r[2], r[3], r[4], r[6]) for r in rows] == [(1, 1, None, "IncompleteRead"), (1, 2, 200, None), (2, 1, 404, None)]
+
+
+def test_live_pages_land_until_the_callers_check_refuses_one(spark, tmp_path):
+    """The feed and its requests are made up; one date is served, the other always fails."""
+    from pageland.plans import live
+    from pageland.sources.raw_zone import read_landed_pages
+
+    feeds = spark.createDataFrame(
+        [(1, "north", "sales", "http://x.example", "GET", "PAGELAND_NO_TOKEN", 50, [404], None, False)],
+        "feed_id long, conn_id string, endpoint string, base_url string, method string, token_env string, "
+        "page_size int, end_statuses array<int>, max_pages int, check_nonempty boolean",
+    )
+    requests = spark.createDataFrame(
+        [(1, 1, "2022-08-09", "2022-08-10", "rerun")],
+        "request_id long, feed_id long, start_date string, end_date string, mode string",
+    )
+    outcomes = live.fetch_and_land(
+        spark, feeds, requests, str(tmp_path / "raw"), transport="tests.replay_api:answer", retries=1, retry_delay=0,
+        check="tests.replay_api:is_array", headers='{"X-Client": "nightly"}', params='{"region": "north"}',
+    )
+    rows = {str(r.ds): (r.accepted, r.end_page, r.end_status, r.outcome) for r in outcomes.collect()}
+    assert rows == {"2022-08-09": (2, 3, 200, "check"), "2022-08-10": (0, 1, 500, "error")}
+    landed = read_landed_pages(spark, str(tmp_path / "raw"))
+    assert sorted((str(r.ds), r.page) for r in landed.collect()) == [("2022-08-09", 1), ("2022-08-09", 2)]
