@@ -16,9 +16,14 @@ from pageland.llm.batches import text_slices
 ORDER = 4
 TEXTS_PER_LANGUAGE = 1500
 UNDETERMINED = "und"
-# Of the labelled sample, every CALIBRATION-th text sets the rejection limits instead of the counts.
+# Of the labelled sample, one text in CALIBRATION sets the rejection limits instead of the counts.
 CALIBRATION = 5
 MARGIN = 1.5
+# Excess that chance explains, in multiples of the median one.
+CHANCE = 10
+# The share of the calibration texts that may be junk, and the texts that a language's limit needs.
+JUNK = 0.01
+ENOUGH = 10
 
 
 def letters_only(word: str) -> str:
@@ -91,9 +96,11 @@ class LanguageModels:
             grams, shares, contexts, backoffs = zip(*order)
             self.orders.append((merged(grams, shares, 0.0), merged(contexts, backoffs, 1.0)))
         self.alphabet = len(self.orders[0][0][0]) + 1
-        # Per language: mean bits a character, and the excess over it that a text may show.
+        # Per language: the usual bits a character, and the excess over them that a text may show.
+        # Short texts vary more: chance over the root of a text's length comes on top.
         self.usual = np.zeros(len(languages))
         self.allowed = np.full(len(languages), np.inf)
+        self.chance = 0.0
         self.forget()
 
     def __getstate__(self) -> dict:
@@ -148,7 +155,7 @@ class LanguageModels:
         best = entropy.argmin(axis=1)
         lead = np.exp2(-(entropy - entropy.min(axis=1, keepdims=True)) * np.maximum(chars, 1)[:, None])
         score = np.where(chars > 0, 1 / lead.sum(axis=1), 0.0)
-        excess = (entropy[np.arange(len(best)), best] - self.usual[best]) * np.sqrt(chars)
+        excess = entropy[np.arange(len(best)), best] - self.usual[best] - self.chance / np.sqrt(np.maximum(chars, 1))
         names = [self.languages[b] if c else UNDETERMINED for b, c in zip(best, chars)]
         return names, score, (chars == 0) | (excess > self.allowed[best])
 
@@ -166,14 +173,16 @@ def train(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> Langua
 
     labelled has doc_id, text and lang; rows with a null in text or lang teach nothing. One task
     reads the sample of a language. A fifth of the sample isn't counted but calibrates the
-    rejection: a text is turned down if its cross-entropy exceeds the usual one by more than any
-    of these texts did, with a margin and in view of its length.
+    rejection: a text is turned down if its cross-entropy exceeds the usual one by more than that
+    of nearly all these texts did, with a margin and in view of its length. A language with
+    fewer than ENOUGH of these texts turns nothing down.
     """
     labelled = labelled.select("doc_id", "text", "lang").filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
     if labelled.isEmpty():
         return None
     sample = labelled_sample(labelled, per_language)
-    calibrating = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(CALIBRATION * 97)) % CALIBRATION == 0
+    # A hash of its own: callers may have held out texts by another one.
+    calibrating = F.pmod(F.xxhash64("doc_id", "text", F.lit("calibration")), F.lit(CALIBRATION)) == 0
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         words = Counter(w for text in rows["text"] for w in map(letters_only, text.split()) if w)
@@ -195,7 +204,7 @@ def train(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> Langua
 
 
 def calibrate(models: LanguageModels, texts: DataFrame) -> None:
-    """Set each language's usual cross-entropy and the largest excess that passes."""
+    """Set each language's usual cross-entropy and the excess that passes, from texts not trained on."""
     shared = texts.sparkSession.sparkContext.broadcast(models)
 
     def entropies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,13 +219,18 @@ def calibrate(models: LanguageModels, texts: DataFrame) -> None:
     measured = texts.select("lang", "text").mapInArrow(entropies, "lang string, chars double, entropy array<double>")
     place = F.create_map(*[F.lit(x) for i, lang in enumerate(models.languages) for x in (lang, i)])
     own = measured.filter(F.col("chars") > 0).select("lang", "chars", F.get("entropy", place[F.col("lang")]).alias("own"))
-    for lang, usual, rows in (
-        own.groupBy("lang").agg((F.sum(F.col("own") * F.col("chars")) / F.sum("chars")), F.collect_list(F.struct("own", "chars"))).collect()
-    ):
-        if lang in models.languages:
-            at = models.languages.index(lang)
-            models.usual[at] = usual
-            models.allowed[at] = MARGIN * max(0.0, *((own - usual) * chars**0.5 for own, chars in rows))
+    rows = own.filter(F.col("lang").isin(models.languages)).toPandas()
+    rows = rows[rows.groupby("lang")["own"].transform("size") >= ENOUGH]
+    if rows.empty:
+        return
+    usual = rows.groupby("lang")["own"].median()
+    excess, root = rows["own"] - rows["lang"].map(usual), np.sqrt(rows["chars"])
+    models.chance = CHANCE * (excess.abs() * root).median()
+    # Junk with a label must not set the limit, so the largest values don't count.
+    beyond = np.sort(excess - models.chance / root)[: -1 - int(JUNK * len(rows))]
+    for lang, bits in usual.items():
+        at = models.languages.index(lang)
+        models.usual[at], models.allowed[at] = bits, MARGIN * max(0.0, beyond[-1])
 
 
 def identify(docs: DataFrame, models: LanguageModels | None) -> DataFrame:

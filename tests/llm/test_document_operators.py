@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -200,13 +201,19 @@ def test_languages(spark):
     word = lambda lang: "".join(draw.choice(parts[lang]) for _ in range(draw.randrange(1, 4)))
     rows = [(i, " ".join(word(lang) for _ in range(1 + i % 40)), lang) for i in range(400) for lang in ["pq"[i % 2]]]
     rows += [(400, "12 34 !", "p"), (401, None, "q"), (402, "karlo", None), (403, "xyzzy wvvw " * 40, "p")]
+    # Made-up junk that no model learned from: one without a label, one with a label but held out.
+    rows += [(404, "qvxj fjwq " * 40, None), (409, "bdfg pwqv " * 40, "q")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = {r["doc_id"]: r for r in language_id.held_out_languages(docs).collect()}
     right = [found[i]["lang_pred"] == lang for i, _, lang in rows[:400] if found[i]["held_out"]]
-    assert len(found) == 404 and len(right) > 40 and np.mean(right) > 0.97
+    assert len(found) == 406 and len(right) > 40 and np.mean(right) > 0.97
     assert [found[i]["lang_pred"] for i in (400, 401)] == ["und", "und"]
     assert all(0 <= r["score"] <= 1 for r in found.values())
-    assert {400, 401} <= {r["doc_id"] for r in docs.join(language_id.drop_unidentified(docs), "doc_id", "left_anti").collect()}
+    dropped = {r["doc_id"] for r in docs.join(language_id.drop_unidentified(docs), "doc_id", "left_anti").collect()}
+    assert dropped == {i for i, r in found.items() if r["lang_rejected"]}
+    assert {400, 401, 404, 409} <= dropped and not dropped & set(range(400))
+    models = language_id.train(docs.filter(language_id.fold(F.col("doc_id"), 5) != 0))
+    assert np.isfinite(models.allowed).all() and (models.usual > 0).all()
 
 
 @pytest.mark.parametrize(
