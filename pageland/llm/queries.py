@@ -5,17 +5,20 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pageland.config import new_work_dir
 from pageland.llm import (
     best_fit_pack,
     exact_dedup,
     language_id,
+    length_buckets,
     maxent_lm,
     ngram_join,
     quality_rules,
     secret_crf,
     source_mix,
+    subvector_clusters,
     warc,
 )
 
@@ -77,3 +80,18 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document, the probability of its text under a model of the others."""
     return maxent_lm.score_texts(documents(spark, base_dir))
+
+
+def length_buckets_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all documents as unpadded sequences in buckets of equal length, and list the sequences."""
+    folder = new_work_dir(spark, "length-buckets")
+    length_buckets.write_buckets(length_buckets.binary_sequences(documents(spark, base_dir), tokenizer_path()), folder)
+    return length_buckets.read_buckets(spark, folder).select(
+        "doc_id", "start", F.col("length").cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+        "sequence_id", F.lit(0).cast("long").alias("offset"),
+    )
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every embedding, its cluster and how far it lies from the centroid."""
+    return subvector_clusters.cluster_vectors(spark.read.parquet(f"{base_dir}/embeddings.parquet"))

@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from pageland.config import new_work_dir
 from pageland.llm import (
     best_fit_pack,
     exact_dedup,
     language_id,
+    length_buckets,
     maxent_lm,
     ngram_join,
     quality_rules,
@@ -241,3 +243,25 @@ def test_stages_on_odd_tables(spark, stage, odd_tables, docs):
         if stage is not corpus_pipeline.pack:
             assert result.columns == docs.columns
         assert result.count() <= 3 * table.count() + 10
+
+
+def test_length_buckets(docs, texts, odd_tables):
+    """Pieces put together again give each text's tokens, and none is longer or padded."""
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    folder = new_work_dir(docs.sparkSession, "buckets")
+    length_buckets.write_buckets(length_buckets.binary_sequences(docs, TOKENIZER, longest=64), folder)
+    rows = length_buckets.read_buckets(docs.sparkSession, folder).orderBy("doc_id", "start").collect()
+    assert len({r["sequence_id"] for r in rows}) == len(rows)
+    found = defaultdict(list)
+    for r in rows:
+        ids = np.frombuffer(r["ids"], dtype="<u4").tolist()
+        assert r["start"] == len(found[r["doc_id"]]) and r["length"] == len(ids) <= 64 and len(ids).bit_count() == 1
+        found[r["doc_id"]] += ids
+    assert found == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 1] for i, t in texts.items()}
+    assert {r["doc_tokens"] == len(found[r["doc_id"]]) for r in rows} == {True}
+    short = length_buckets.read_buckets(docs.sparkSession, folder, [1, 2])
+    assert short.count() == sum(r["length"] <= 2 for r in rows)
+    counts = [length_buckets.binary_sequences(t, TOKENIZER).where("doc_id is null").count() for t in odd_tables]
+    assert counts == [0, 2, 2]
+    with pytest.raises(ValueError):
+        length_buckets.binary_sequences(docs, TOKENIZER, longest=100)
