@@ -43,8 +43,7 @@ def extract_api_pages(spark: SparkSession, base: str) -> DataFrame:
     """Land the accepted pages of every counting run, then read the raw zone back."""
     z = jobs.Zones.fresh(spark, "extract")
     jobs.extract(spark, tables.responses(spark, base), tables.feeds(spark, base), z)
-    landed = raw_zone.read_landed_pages(spark, z.raw)
-    return landed.select("feed_id", "ds", "page", "source_stem", "body")
+    return jobs.landed_zone(spark, z).select("feed_id", "ds", "page", "source_stem", "body")
 
 
 def stage_response_pages(spark: SparkSession, base: str) -> DataFrame:
@@ -85,8 +84,9 @@ def backfill_requested_dates(spark: SparkSession, base: str) -> DataFrame:
     skip = F.col("all_backfill") & F.coalesce(F.col("marked"), F.lit(False))
     to_load = pairs.where(~skip).select("feed_id", "ds")
     z = jobs.Zones.fresh(spark, "backfill")
-    result = jobs.load_pairs(spark, tables.responses(spark, base), feeds, z, to_load)
-    return loads.load_outcomes(pairs, result.runs, result.staged(spark), skip=skip)
+    failures: list[tuple[str, str]] = []
+    runs = jobs.load_pairs(spark, tables.responses(spark, base), feeds, z, to_load, failures)
+    return loads.load_outcomes(pairs, runs, jobs.staged_zone(spark, z), skip, [d for d, _ in failures])
 
 
 def catchup_feed_dates(spark: SparkSession, base: str) -> DataFrame:
@@ -95,8 +95,9 @@ def catchup_feed_dates(spark: SparkSession, base: str) -> DataFrame:
     feeds = tables.feeds(spark, base)
     missing = loads.missing_load_dates(feeds, tables.audit_marks(spark, base))
     z = jobs.Zones.fresh(spark, "catchup")
-    result = jobs.load_pairs(spark, tables.responses(spark, base), feeds, z, missing)
-    return loads.load_outcomes(missing, result.runs, result.staged(spark))
+    failures: list[tuple[str, str]] = []
+    runs = jobs.load_pairs(spark, tables.responses(spark, base), feeds, z, missing, failures)
+    return loads.load_outcomes(missing, runs, jobs.staged_zone(spark, z), failed_dates=[d for d, _ in failures])
 
 
 def _zone_with_existing(spark: SparkSession, base: str, label: str) -> jobs.Zones:
@@ -144,7 +145,7 @@ def extract_checked_pages(spark: SparkSession, base: str) -> DataFrame:
     z = jobs.Zones.fresh(spark, "checked")
     check = starts_as_array(F.col("body"))
     jobs.extract(spark, tables.responses(spark, base), tables.feeds(spark, base), z, check=check)
-    return raw_zone.read_landed_pages(spark, z.raw).select("feed_id", "ds", "page", "source_stem", "body")
+    return jobs.landed_zone(spark, z).select("feed_id", "ds", "page", "source_stem", "body")
 
 
 def stage_raw_zone(spark: SparkSession, base: str) -> DataFrame:

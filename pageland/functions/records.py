@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 
 from pageland.schema import SALES_FIELDS
 
+# A number beyond 64 bits, until its text shows whether it is an integer.
+HUGE_NUMBER = "huge_number"
+
 # Casting an object to this struct picks the four fields out as variants in one
 # pass: an absent key gives NULL, a JSON null gives a variant null, and anything
 # that is not an object gives a NULL struct.
@@ -60,22 +63,28 @@ def _field_issue(value: Column, kind: str, default: str | None) -> Column:
     if kind == "string":
         typed = F.when(shape != "STRING", F.lit("wrong_type"))
     else:
-        # An integer literal parses as BIGINT, or as DECIMAL(p,0) beyond 64 bits.
+        # An integer literal parses as BIGINT; beyond 64 bits it parses as DECIMAL(p,0) or
+        # DOUBLE, and so does a number like 1e30. Only the text can tell those apart.
         # 5.0 normalises to DECIMAL(1,0) too, but then fits a bigint: wrong_type.
+        huge = shape.like("DECIMAL(%,0)") & F.try_variant_get(value, "$", "bigint").isNull()
         typed = (
             F.when(
                 shape == "BIGINT",
                 F.when(F.try_variant_get(value, "$", "int").isNull(), F.lit("out_of_range")),
             )
-            .when(
-                shape.like("DECIMAL(%,0)") & F.try_variant_get(value, "$", "bigint").isNull(),
-                F.lit("out_of_range"),
-            )
+            .when(huge | (shape == "DOUBLE"), F.lit(HUGE_NUMBER))
             .otherwise(F.lit("wrong_type"))
         )
     return F.when(value.isNull(), absent).when(F.is_variant_null(value), F.lit("null_field")).otherwise(typed)
 
 
+def huge_number_reason(body: Column, pos: Column, field: Column) -> Column:
+    """``out_of_range`` if the number at this place is written as an integer, else ``wrong_type``."""
+    element = F.get(F.from_json(body, "array<string>"), pos)
+    literal = F.try_element_at(F.from_json(element, "map<string,string>"), field)
+    return F.when(literal.rlike(r"\A-?[0-9]+\z"), F.lit("out_of_range")).otherwise(F.lit("wrong_type"))
+
+
 def element_fields(element: Column) -> Column:
     """The four schema fields of an element as a struct of variants; NULL for non-objects."""
     return F.try_variant_get(element, "$", FIELDS_STRUCT)

@@ -16,8 +16,6 @@ from pageland.schema import SALES_FIELD_NAMES
 # Last date the feeds serve when a feed has no end date.
 OPEN_END_DATE = "2023-08-08"
 
-STAGED_OUT = ["ds", "feed_id", "source_stem", *SALES_FIELD_NAMES]
-
 
 def served_dates(feeds: DataFrame, open_end: str = OPEN_END_DATE) -> DataFrame:
     """(feed_id, ds) for every date a feed serves, start_date to end_date inclusive."""
@@ -41,8 +39,9 @@ def feed_load_coverage(feeds: DataFrame, audit: DataFrame, open_end: str = OPEN_
     marked = marked_pairs(audit).withColumn("loaded", F.lit(True))
     served = served_dates(feeds, open_end).join(marked, ["feed_id", "ds"], "left")
     loaded = F.coalesce(F.col("loaded"), F.lit(False))
-    per_feed = served.groupBy("feed_id").agg(
-        F.count("*").alias("served_days"),
+    # A feed whose end lies before its start serves no date, and still gets a row.
+    per_feed = feeds.select("feed_id").join(served, "feed_id", "left").groupBy("feed_id").agg(
+        F.count("ds").alias("served_days"),
         F.count_if(loaded).alias("loaded_days"),
         F.max(F.when(loaded, F.col("ds"))).alias("last_loaded_ds"),
     )
@@ -137,12 +136,13 @@ def requested_pairs(requests: DataFrame, feeds: DataFrame) -> DataFrame:
 
 
 def load_outcomes(
-    pairs: DataFrame, runs: DataFrame, records: DataFrame, skip: Column | None = None
+    pairs: DataFrame, runs: DataFrame, records: DataFrame, skip: Column | None = None, failed_dates: list[str] | None = None
 ) -> DataFrame:
     """outcome and records for (feed_id, ds) pairs given extraction runs and staged records.
 
     'skipped' where ``skip`` holds; else 'loaded' with a counting run; else 'failed'
-    when any run exists; else 'no_data'. records counts staged rows when loaded.
+    when any run exists, or the load of its date broke off; else 'no_data'. records counts staged
+    rows when loaded.
     """
     run_pairs = runs.select(
         "feed_id", F.col("ds").try_cast("date").alias("ds"), "counts"
@@ -150,7 +150,8 @@ def load_outcomes(
     staged_n = records.groupBy("feed_id", "ds").agg(F.count("*").alias("n"))
     joined = pairs.join(run_pairs, ["feed_id", "ds"], "left").join(staged_n, ["feed_id", "ds"], "left")
     loaded = F.coalesce(F.col("has_counting"), F.lit(False))
-    outcome = F.when(loaded, F.lit("loaded")).when(F.coalesce("has_run", F.lit(False)), F.lit("failed"))
+    broken = F.date_format("ds", "yyyy-MM-dd").isin(failed_dates or [])
+    outcome = F.when(loaded, F.lit("loaded")).when(broken | F.coalesce("has_run", F.lit(False)), F.lit("failed"))
     outcome = outcome.otherwise(F.lit("no_data"))
     if skip is not None:
         outcome = F.when(skip, F.lit("skipped")).otherwise(outcome)
@@ -163,13 +164,6 @@ def load_outcomes(
     )
 
 
-def replace_pages(staged: DataFrame, fresh: DataFrame, new_pages: DataFrame) -> DataFrame:
-    """Staging zone after replacing every (feed_id, ds, source_stem) in ``new_pages``."""
-    keys = new_pages.select("feed_id", "ds", "source_stem")
-    kept = staged.select(*STAGED_OUT).join(keys, ["feed_id", "ds", "source_stem"], "left_anti")
-    return kept.unionByName(fresh.select(*STAGED_OUT))
-
-
 def stale_pages(staged: DataFrame, runs: DataFrame, pages: DataFrame) -> DataFrame:
     """Staged stems of pairs with a counting run that the counting run did not return."""
     pairs = runs.where("counts").select("feed_id", F.col("ds").try_cast("date").alias("ds"))

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageland.functions.records import (
+    HUGE_NUMBER,
     element_fields,
     elements_of,
     first_violation,
+    huge_number_reason,
     object_keys,
     parse_document,
     record_columns,
@@ -31,23 +33,29 @@ def judge_pages(pages: DataFrame, body_col: str = "body") -> DataFrame:
     not inline an expensive expression into several uses.
     """
     keep = [c for c in pages.columns if c != body_col]
-    parsed = pages.select(*keep, parse_document(F.col(body_col)).alias("_doc"))
+    text = F.col(body_col).alias("_text")
+    parsed = pages.select(*keep, text, parse_document(F.col(body_col)).alias("_doc"))
+    keep.append("_text")
     arrays = parsed.select(
         *keep, F.col("_doc").isNull().alias("_malformed"), elements_of(F.col("_doc")).alias("elements")
     )
     typed = arrays.select(*keep, "_malformed", "elements", F.transform("elements", element_fields).alias("fields"))
     judged = typed.select(*keep, "_malformed", "elements", "fields", first_violation(F.col("fields")).alias("_bad"))
+    keep.remove("_text")
+    issue = F.col("_bad.issue")
+    literal = huge_number_reason(F.col("_text"), F.col("_bad.pos"), issue["field"])
     reason = (
         F.when(F.col("_malformed"), F.lit("malformed_json"))
         .when(F.col("elements").isNull(), F.lit("not_array"))
-        .otherwise(F.col("_bad.issue.reason"))
+        .when(issue["reason"] == HUGE_NUMBER, literal)
+        .otherwise(issue["reason"])
     )
     return judged.select(
         *keep,
         "elements",
         "fields",
         F.col("_bad.pos").cast("int").alias("pos"),
-        F.col("_bad.issue.field").alias("field"),
+        issue["field"].alias("field"),
         reason.alias("reason"),
     )
 

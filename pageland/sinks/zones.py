@@ -1,4 +1,4 @@
-"""Writers for the raw zone, the Avro staging zone, quarantine and audit tables.
+"""Writers for the raw zone, the Avro staging zone, quarantine and the tables of marks.
 
 Nothing is overwritten. Each load adds its rows under a ``load_id`` of its own, and its audit
 marks, written last, make them the ones that readers see. A load that stops before its marks
@@ -10,13 +10,16 @@ from __future__ import annotations
 import uuid
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageland.schema import AVRO, REJECT_COLUMNS, SALES_FIELD_NAMES, sales_avro_schema
 
 RAW_PARTITIONS = ["load_id", "conn_id", "ds"]
-STAGE_PARTITIONS = ["ds", "feed_id", "load_id"]
+STAGE_PARTITIONS = ["load_id", "ds", "feed_id"]
+
+# Loads that this process has written, as (folder, load_id); only these may it delete again.
+_written_here: set[tuple[str, str]] = set()
 
 
 def new_load_id() -> str:
@@ -33,6 +36,7 @@ def write_raw_pages(pages: DataFrame, raw_dir: str, load_id: str, one_file_per_p
     commit, list and open. ``one_file_per_page=True`` writes each page as its own
     file (``maxRecordsPerFile=1``), as a per-page file layout requires.
     """
+    _written_here.add((raw_dir, load_id))
     rows = pages.withColumn("load_id", F.lit(load_id))
     rows = rows.select("feed_id", "page", "source_stem", "body", *RAW_PARTITIONS)
     if not one_file_per_page:
@@ -47,6 +51,7 @@ def write_raw_pages(pages: DataFrame, raw_dir: str, load_id: str, one_file_per_p
 
 def write_staged(records: DataFrame, stage_dir: str, load_id: str, compression: str = "snappy") -> None:
     """Add a load's records as Avro files, a folder per date and feed, whatever the number of pages."""
+    _written_here.add((stage_dir, load_id))
     rows = records.withColumn("load_id", F.lit(load_id))
     rows = rows.select(*SALES_FIELD_NAMES, "source_stem", *STAGE_PARTITIONS).hint("rebalance", "ds", "feed_id")
     (
@@ -65,9 +70,11 @@ def write_rejects(rejects: DataFrame, rejects_dir: str, load_id: str = "") -> No
     rows.write.mode("append").partitionBy("ds").parquet(rejects_dir)
 
 
-def write_marks(marks: DataFrame, folder: str) -> None:
+def write_marks(marks: DataFrame, folder: str, *partitions: str) -> None:
     """Add marks, one row per feed and date, in one commit."""
-    marks.write.mode("append").parquet(folder)
+    if partitions:
+        marks = marks.hint("rebalance", *partitions)
+    marks.write.mode("append").partitionBy(*partitions).parquet(folder)
 
 
 def write_table(df: DataFrame, path: str, partitions: list[str] | None = None) -> None:
@@ -75,3 +82,17 @@ def write_table(df: DataFrame, path: str, partitions: list[str] | None = None) -
     if partitions:
         writer = writer.partitionBy(*partitions)
     writer.parquet(path)
+
+
+def delete_load(spark: SparkSession, folder: str, load_id: str) -> bool:
+    """Delete a load's files from a zone, if this process wrote them; say whether it did.
+
+    A load that another process wrote stays. Its folder's name holds the load_id, so that the
+    owner of the storage can remove it.
+    """
+    if (folder, load_id) not in _written_here:
+        return False
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/load_id={load_id}")
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    _written_here.discard((folder, load_id))
+    return True

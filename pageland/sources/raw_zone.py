@@ -16,10 +16,11 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pageland.sources.tables import read_loads, read_or_empty
+
 # Stem = name without its last extension; a name made of leading dots plus one
 # extension-like part (".json") has no extension, as with os.path.splitext.
 STEM_PATTERN = r"^(\.*[^.].*)\.[^.]*$"
@@ -101,20 +102,16 @@ def zone_inventory(listing: DataFrame) -> DataFrame:
     )
 
 
-def read_landed_pages(spark: SparkSession, raw_dir: str, dates: list[str] | None = None) -> DataFrame:
-    """Pages landed by :func:`pageland.sinks.zones.write_raw_pages`.
+def read_landed_pages(spark: SparkSession, raw_dir: str, dates: list[str] | None = None,
+                      loads: list[str] | None = None) -> DataFrame:
+    """Pages landed by :func:`pageland.sinks.zones.write_raw_pages`, of all loads or the given ones.
 
     Columns: load_id, conn_id, ds (date), feed_id, page, source_stem, body. With ``dates`` only
-    those ``ds=`` folders are listed and read (partition pruning). A zone that nothing has
+    those ``ds=`` folders are read (partition pruning). A zone that nothing has
     landed in yet is empty.
     """
     schema = "feed_id bigint, page int, source_stem string, body string, load_id string, conn_id string, ds date"
-    try:
-        df = spark.read.schema(schema).option("basePath", raw_dir).json(raw_dir)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        df = spark.createDataFrame([], schema)
+    df = read_or_empty(spark, raw_dir, schema, "json") if loads is None else read_loads(spark, raw_dir, schema, loads, "json")
     if dates is not None:
         df = df.where(F.col("ds").isin([F.lit(d).cast("date") for d in dates]))
     return df

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("feeds", "responses", "raw_files", "staged_sales", "audit_marks", "load_requests")
@@ -38,3 +39,27 @@ def load_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def raw_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "raw_files")
+
+
+def read_or_empty(spark: SparkSession, path: str | list[str], schema: str, kind: str = "parquet", **options: str) -> DataFrame:
+    """The table at path, empty if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).options(**options).format(kind).load(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def read_loads(spark: SparkSession, folder: str, schema: str, loads: list[str], kind: str = "parquet",
+               dates: list[str] | None = None) -> DataFrame:
+    """What the named loads hold of a zone with a folder for each ``load_id``.
+
+    Other loads are not even listed, so reads don't slow down with the number of reruns. With
+    ``dates`` only those ``ds`` folders are listed; they must lie right below the load's.
+    """
+    if not loads:
+        return spark.createDataFrame([], schema)
+    chosen = lambda name, values: f"{name}={{{','.join(sorted(values))}}}"
+    path = "/".join([folder, chosen("load_id", loads), *([chosen("ds", dates)] if dates else [])])
+    return read_or_empty(spark, path, schema, kind, basePath=folder)

@@ -179,7 +179,7 @@ def test_convert_new_files_converts_due_pages_once(spark, case):
     assert _rows(got.select("ds", "feed_id", "source_stem", "client", "purchase_date", "product", "price")) == want
     kept = Counter({r: n for r, n in _staged_rows(base).items() if (r[1], r[0], r[2]) not in {(w[1], w[0], w[2]) for w in want}})
     assert _rows(jobs.staged_zone(spark, zone)) == Counter({(r[0], r[1], r[2], *r[3:]): n for r, n in (kept + want).items()})
-    again = files.convert_new_files(spark, listing, feed_table, jobs.loaded_pages(spark, zone), zone)
+    again = files.convert_new_files(spark, listing, feed_table, jobs.page_manifest(spark, zone), zone)
     assert again.isEmpty()
 
 

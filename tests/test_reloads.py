@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from pageland.operators import loads as reports
 from pageland.plans import loads as jobs
+from pageland.schema import AVRO
 from pageland.sinks import zones as writers
 from pageland.sources import tables
 
@@ -71,31 +74,103 @@ def test_other_feeds_of_the_date_keep_their_marks(spark, capture):
     assert {m["feed_id"] for m in jobs.read_audit(spark, zone).collect()} == {feed, other}
 
 
-@pytest.mark.parametrize("stop", ["write_staged", "write_rejects", "audit marks"])
-def test_a_stopped_load_changes_nothing_and_resumes_without_the_api(spark, capture, monkeypatch, stop):
-    feeds, run, _ = capture
-    zone = jobs.Zones.fresh(spark, "stopped")
-    jobs.load(spark, run(1, [page("a")]), feeds, zone)
+def stop_at(monkeypatch, zone, step: str, after: bool):
+    """Make the next load stop before or after it writes to one of the zone's folders."""
 
-    def stopping(name, write):
-        def wrapped(rows, folder, *args):
-            if name == "write_marks" and folder == zone.landed:
-                return write(rows, folder, *args)
-            if name != "write_marks":
-                write(rows, folder, *args)
-            raise KeyboardInterrupt
+    def stopping(write):
+        def wrapped(rows, folder, *args, **kwargs):
+            here = folder == getattr(zone, step)
+            if not here or after:
+                write(rows, folder, *args, **kwargs)
+            if here:
+                raise KeyboardInterrupt
 
         return wrapped
 
-    name = "write_marks" if stop == "audit marks" else stop
+    for name in ("write_marks", "write_raw_pages", "write_staged", "write_rejects"):
+        monkeypatch.setattr(writers, name, stopping(getattr(writers, name)))
+
+
+@pytest.mark.parametrize(("step", "after"), [("plans", False), ("plans", True), ("raw", True), ("landed", True), ("stage", True), ("rejects", True), ("audit", False)])
+def test_a_load_that_stops_anywhere_changes_nothing_and_is_finished(spark, capture, monkeypatch, step, after):
+    """The date was loaded before, so its earlier records must stay until the new ones are whole."""
+    feeds, run, _ = capture
+    zone = jobs.Zones.fresh(spark, "stopped")
+    jobs.load(spark, run(1, [page("a")]), feeds, zone)
+    rerun = run(2, [page("b"), page("c")])
     with monkeypatch.context() as patch:
-        patch.setattr(writers, name, stopping(name, getattr(writers, name)))
+        stop_at(patch, zone, step, after)
         with pytest.raises(KeyboardInterrupt):
-            jobs.load(spark, run(2, [page("b"), page("c")]), feeds, zone)
+            jobs.load(spark, rerun, feeds, zone)
     assert products(spark, zone) == Counter("a")
+    landed = step in ("landed", "stage", "rejects", "audit")
+    # Pages that have landed are not asked for again, so no responses are needed then.
+    jobs.resume_load(spark, rerun.limit(0) if landed else rerun, feeds, zone)
+    assert products(spark, zone) == Counter("bc")
+    marks = spark.read.parquet(zone.audit).count()
+    jobs.resume_load(spark, rerun, feeds, zone)
+    assert products(spark, zone) == Counter("bc") and spark.read.parquet(zone.audit).count() == marks
+
+
+def test_page_wise_loads_write_new_pages_only(spark, capture):
+    """The marks and the manifest say what readers see, and a page keeps its own load time."""
+    feeds, run, feed = capture
+    zone = jobs.Zones.fresh(spark, "pages")
+    jobs.load(spark, run(1, [page("a", "b"), page("c"), page("d")]), feeds, zone)
+    first = {r["source_stem"]: r["loaded_at"] for r in jobs.page_manifest(spark, zone).collect()}
+    # The second page comes back empty and the third one broken, which keeps its earlier version.
+    jobs.load(spark, run(2, [page("e"), "[]", page("x") + "]"]), feeds, zone, replace="page")
+    assert products(spark, zone) == Counter("ed")
+    pages = {r["source_stem"][-1]: r for r in jobs.page_manifest(spark, zone).collect()}
+    assert {k: (r["run_id"], r["records"]) for k, r in pages.items()} == {"1": (2, 1), "2": (2, 0), "3": (1, 1)}
+    assert pages["3"]["loaded_at"] == first[f"sales_{DAY}_3"] < pages["1"]["loaded_at"]
+    mark = jobs.read_audit(spark, zone).first()
+    assert (mark["pages"], mark["rejected_pages"], mark["records"]) == (3, 1, 2)
+    marks = jobs.read_audit(spark, zone).withColumn("audit_id", F.lit(1))
+    assert reports.audit_staged_reconcile(marks, jobs.staged_zone(spark, zone)).count() == 0
+    written = spark.read.format(AVRO).load(f"{zone.stage}/load_id={mark['load_id']}")
+    assert [r["product"] for r in written.collect()] == ["e"]
+
+
+def test_readers_open_current_loads_of_the_date_only(spark, capture):
+    feeds, run, _ = capture
+    zone = jobs.Zones.fresh(spark, "scans")
+    for number, product in ((1, "a"), (2, "b")):
+        jobs.load(spark, run(number, [page(product)]), feeds, zone)
+        jobs.load(spark, run(number, [page(product)]).withColumn("ds", F.lit("2022-11-26")), feeds, zone)
+    current = jobs.read_audit(spark, zone, [DAY]).first()["load_id"]
+    files = jobs.staged_zone(spark, zone, [DAY]).inputFiles()
+    assert files and all(f"/load_id={current}/ds={DAY}/" in f for f in files if "/stg/" in f)
+    assert {r["body"] for r in jobs.landed_zone(spark, zone).collect()} == {page("b")}
+
+
+def test_a_failing_date_leaves_the_others_loaded(spark, capture):
+    feeds, run, feed = capture
+    zone = jobs.Zones.fresh(spark, "dates")
+    days = [f"2022-11-{n}" for n in range(20, 26)]
+    rows = run(1, [page("a")])
+    bad = F.when(F.col("ds") == days[3], F.raise_error(F.lit("unreadable"))).otherwise(F.col("body"))
+    many = rows.select([F.explode(F.array(*map(F.lit, days))).alias("ds") if c == "ds" else F.col(c) for c in rows.columns])
+    many = many.withColumn("run_id", F.xxhash64("ds")).withColumn("body", bad)
+    pairs = many.select("feed_id", F.col("ds").cast("date")).distinct()
+    failures: list = []
+    jobs.load_pairs(spark, many, feeds, zone, pairs, failures)
+    assert [d for d, _ in failures] == [days[3]]
+    marks = jobs.read_audit(spark, zone).orderBy("ds").collect()
+    assert [str(m["ds"]) for m in marks] == [d for d in days if d != days[3]]
+    assert [m["load_id"] for m in marks] == sorted(m["load_id"] for m in marks)
+
+
+def test_a_strict_load_writes_nothing_of_a_bad_date(spark, capture):
+    feeds, run, _ = capture
+    zone = jobs.Zones.fresh(spark, "strict")
+    jobs.load(spark, run(1, [page("a")]), feeds, zone)
     for _ in range(2):
-        jobs.resume_load(spark, run(2, []).limit(0), feeds, zone)
-        assert products(spark, zone) == Counter("bc")
+        jobs.resume_load(spark, run(2, [page("b"), page("c") + "]"]), feeds, zone, strict=True)
+        assert products(spark, zone) == Counter("a")
+    held = spark.read.parquet(zone.audit).where("not published").collect()
+    assert [(m["rejected_pages"], m["records"]) for m in held] == [(1, 0)]
+    assert {r["product"] for r in spark.read.format(AVRO).load(zone.stage).collect()} == {"a"}
 
 
 def test_staged_files_carry_the_sales_schema(spark, capture):
