@@ -46,7 +46,7 @@ MANIFEST_SCHEMA = (
 # ``held_by`` lists the loads that hold the pair's pages. A mark that isn't ``published`` says that
 # the pair was judged and keeps its earlier records.
 MARK_SCHEMA = (
-    "feed_id bigint, pages bigint, rejected_pages bigint, records bigint, loaded_at timestamp, "
+    "feed_id bigint, run_id bigint, pages bigint, rejected_pages bigint, records bigint, loaded_at timestamp, "
     "load_id string, raw_id string, held_by array<string>, published boolean, ds date"
 )
 # Record fields as stored in Avro, then the partition folders of the staging zone.
@@ -251,6 +251,7 @@ def _marks(spark: SparkSession, result: LoadResult, bad: DataFrame, load_id: str
     count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint")
     return rows.select(
         *PAIR,
+        "run_id",
         (count("seen") + count("gone")).alias("pages"),
         count("rejected_pages").alias("rejected_pages"),
         count("records").alias("records"),
@@ -302,6 +303,7 @@ def adopt_staging(staged: DataFrame, zones_: Zones) -> None:
         F.count("*").alias("records"), F.max("loaded_at").alias("loaded_at"),
     )
     load = F.lit(ADOPTED)
+    marks = marks.withColumn("run_id", F.lit(None).cast("bigint"))
     marks = marks.withColumns({"load_id": load, "raw_id": load, "held_by": F.array(load), "published": F.lit(True)})
     zones.write_marks(marks, zones_.audit, "ds")
 

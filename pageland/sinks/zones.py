@@ -8,14 +8,14 @@ leaves everything as it was.
 from __future__ import annotations
 
 import uuid
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageland.schema import AVRO, REJECT_COLUMNS, SALES_FIELD_NAMES, sales_avro_schema
 
-RAW_PARTITIONS = ["load_id", "conn_id", "ds"]
+RAW_PARTITIONS = ["load_id", "ds", "conn_id"]
 STAGE_PARTITIONS = ["load_id", "ds", "feed_id"]
 
 # Loads that this process has written, as (folder, load_id); only these may it delete again.
@@ -28,7 +28,7 @@ def new_load_id() -> str:
 
 
 def write_raw_pages(pages: DataFrame, raw_dir: str, load_id: str, one_file_per_page: bool = False) -> None:
-    """Land accepted pages under ``raw_dir/load_id=<load>/conn_id=<feed folder>/ds=<date>/``.
+    """Land accepted pages under ``raw_dir/load_id=<load>/ds=<date>/conn_id=<feed folder>/``.
 
     Each page is one JSON document {feed_id, page, source_stem, body}, one per line,
     with the body kept exactly as received. By default a date's pages are packed
@@ -84,15 +84,17 @@ def write_table(df: DataFrame, path: str, partitions: list[str] | None = None) -
     writer.parquet(path)
 
 
-def delete_load(spark: SparkSession, folder: str, load_id: str) -> bool:
-    """Delete a load's files from a zone, if this process wrote them; say whether it did.
+def delete_load(spark: SparkSession, folder: str, load_id: str, ds: date) -> bool:
+    """Delete a load's files of one date, if this process wrote the load; say whether it did.
 
-    A load that another process wrote stays. Its folder's name holds the load_id, so that the
-    owner of the storage can remove it.
+    What another process wrote stays. The folder's name holds the load_id and the date, so that
+    the owner of the storage can remove it.
     """
     if (folder, load_id) not in _written_here:
         return False
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/load_id={load_id}")
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-    _written_here.discard((folder, load_id))
-    return True
+    load = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/load_id={load_id}")
+    store = load.getFileSystem(spark._jsc.hadoopConfiguration())
+    deleted = store.delete(spark._jvm.org.apache.hadoop.fs.Path(load, f"ds={ds}"), True)
+    if deleted and not store.listStatus(load):
+        store.delete(load, False)
+    return deleted

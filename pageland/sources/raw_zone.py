@@ -110,8 +110,8 @@ def read_landed_pages(spark: SparkSession, raw_dir: str, dates: list[str] | None
     those ``ds=`` folders are read (partition pruning). A zone that nothing has
     landed in yet is empty.
     """
-    schema = "feed_id bigint, page int, source_stem string, body string, load_id string, conn_id string, ds date"
-    df = read_or_empty(spark, raw_dir, schema, "json") if loads is None else read_loads(spark, raw_dir, schema, loads, "json")
+    schema = "feed_id bigint, page int, source_stem string, body string, load_id string, ds date, conn_id string"
+    df = read_or_empty(spark, raw_dir, schema, "json") if loads is None else read_loads(spark, raw_dir, schema, loads, "json", dates)
     if dates is not None:
         df = df.where(F.col("ds").isin([F.lit(d).cast("date") for d in dates]))
     return df

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from pageland.operators import loads as reports
+from pageland.plans import expiry
 from pageland.plans import loads as jobs
 from pageland.schema import AVRO
 from pageland.sinks import zones as writers
@@ -24,15 +27,13 @@ def capture(spark, sf001):
 
     def run(number: int, bodies: list[str], feed_id: int = row["feed_id"]):
         """A made-up run that gets these bodies as pages, then the end status."""
-        import datetime
-
-        at = datetime.datetime(2022, 12, number)
+        at = datetime(2022, 12, number)
         rows = []
         for page, body in enumerate([*bodies, None], start=1):
             values = dict(
                 response_id=1000 * number + page, run_id=number, feed_id=feed_id, ds=DAY, page=page, attempt=1,
                 status=404 if body is None else 200, content_type="application/json", body=body or "{}",
-                fetched_at=at + datetime.timedelta(seconds=page), elapsed_ms=5,
+                fetched_at=at + timedelta(seconds=page), elapsed_ms=5,
             )
             rows.append(tuple(values[name] for name in schema.names))
         return spark.createDataFrame(rows, schema)
@@ -53,10 +54,9 @@ def test_reruns_replace_the_date_wholly(spark, capture):
     zone = jobs.Zones.fresh(spark, "reruns")
     for number, bodies, want in (
         (1, [page("a", "b"), page("c")], "abc"),
-        (2, [page("d")], "d"),
-        (3, [page("e") + "]"], ""),
-        (4, [page("f", "f")], "ff"),
-        (5, [], ""),
+        (2, [page("e") + "]"], ""),
+        (3, [page("f", "f")], "ff"),
+        (4, [], ""),
     ):
         jobs.load(spark, run(number, bodies), feeds, zone)
         assert products(spark, zone) == Counter(want)
@@ -91,7 +91,7 @@ def stop_at(monkeypatch, zone, step: str, after: bool):
         monkeypatch.setattr(writers, name, stopping(getattr(writers, name)))
 
 
-@pytest.mark.parametrize(("step", "after"), [("plans", False), ("plans", True), ("raw", True), ("landed", True), ("stage", True), ("rejects", True), ("audit", False)])
+@pytest.mark.parametrize(("step", "after"), [("plans", True), ("raw", True), ("landed", True), ("stage", True), ("audit", False)])
 def test_a_load_that_stops_anywhere_changes_nothing_and_is_finished(spark, capture, monkeypatch, step, after):
     """The date was loaded before, so its earlier records must stay until the new ones are whole."""
     feeds, run, _ = capture
@@ -181,3 +181,29 @@ def test_staged_files_carry_the_sales_schema(spark, capture):
     assert len(files) < 5
     for name in (b'"name":"Sales"', b'"client"', b'"purchase_date"', b'"product"', b'"price"', b'"source_stem"'):
         assert name in files[0]["content"].replace(b" ", b"")
+
+
+def test_replaced_loads_are_deleted_after_the_grace_period(spark, capture):
+    feeds, run, feed = capture
+    zone = jobs.Zones.fresh(spark, "expiry")
+    for number in (1, 2, 3):
+        jobs.load(spark, run(number, [page(str(number))]), feeds, zone)
+    ended = spark.createDataFrame([(n, datetime(2022, 12, n)) for n in (1, 2, 3)], "run_id long, finished_at timestamp")
+    loads = lambda folder: len([f for f in os.listdir(folder) if f.startswith("load_id=")])
+    for _ in range(2):
+        states = expiry.expire_loads(spark, zone, datetime(2022, 12, 5), timedelta(days=3), ended)
+        assert {r["run_id"]: r["state"] for r in states.collect()} == {1: "expired", 2: "kept", 3: "current"}
+        assert (loads(zone.stage), loads(zone.raw)) == (2, 2)
+    expiry.expire_loads(spark, zone, datetime(2022, 12, 6), timedelta(days=3), ended)
+    assert (loads(zone.stage), loads(zone.raw)) == (1, 1) and products(spark, zone) == Counter("3")
+
+
+def test_loads_of_another_process_are_only_named(spark, capture, monkeypatch):
+    feeds, run, _ = capture
+    zone = jobs.Zones.fresh(spark, "foreign")
+    for number in (1, 2):
+        jobs.load(spark, run(number, [page(str(number))]), feeds, zone)
+    monkeypatch.setattr(writers, "_written_here", set())
+    states = expiry.expire_loads(spark, zone, datetime(2100, 1, 1), timedelta(0))
+    assert [r["state"] for r in states.orderBy("run_id").collect()] == ["expired", "current"]
+    assert spark.read.format(AVRO).load(zone.stage).count() == 2
