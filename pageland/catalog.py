@@ -9,6 +9,8 @@ staging, quarantine, audit marks) into a fresh folder under the session's
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from pageland.config import new_work_dir, prepare
 from pageland.functions.records import starts_as_array
 from pageland.operators import loads, monitoring, quality, sales, staging
 from pageland.operators.runs import Extraction
-from pageland.plans import files
+from pageland.plans import expiry, files, history
 from pageland.plans import loads as jobs
 from pageland.schema import AVRO, SALES_FIELD_NAMES, STAGED_COLUMNS
 from pageland.sinks import zones
@@ -134,6 +136,55 @@ def reload_dates_strict(spark: SparkSession, base: str) -> DataFrame:
     return jobs.staged_zone(spark, z).select(*STAGED_COLUMNS)
 
 
+def staged_page_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """After a page-wise merge, every page that readers see and the run that supplied it."""
+    z = _zone_with_existing(spark, base, "manifest")
+    jobs.load(spark, tables.responses(spark, base), tables.feeds(spark, base), z, replace="page")
+    return jobs.page_manifest(spark, z).select("feed_id", "ds", "source_stem", "run_id", "records")
+
+
+def expire_old_loads(spark: SparkSession, base: str, grace: timedelta = timedelta(days=30)) -> DataFrame:
+    """Replay all complete runs, then delete the loads that newer ones replaced a grace period ago."""
+    responses = tables.responses(spark, base)
+    z = jobs.Zones.fresh(spark, "expiry")
+    history.replay_runs(spark, responses, tables.feeds(spark, base), z)
+    finished = responses.groupBy("run_id").agg(F.max("fetched_at").alias("finished_at"))
+    now = responses.agg(F.max("fetched_at")).first()[0]
+    return expiry.expire_loads(spark, z, now, grace, finished)
+
+
+def load_until_any_error(spark: SparkSession, base: str) -> DataFrame:
+    """Every run up to whatever ended it, later runs over earlier ones, page by page."""
+    z = jobs.Zones.fresh(spark, "lenient")
+    history.load_until_any_error(spark, tables.responses(spark, base), tables.feeds(spark, base), z)
+    return jobs.staged_zone(spark, z).select(*STAGED_COLUMNS)
+
+
+def sales_as_of(spark: SparkSession, base: str, as_of: str = "2023-03-15 00:00:00+00:00") -> DataFrame:
+    """The staged sales exactly as they stood at an earlier moment."""
+    prepare(spark)
+    return history.sales_as_of(tables.responses(spark, base), tables.feeds(spark, base), as_of)
+
+
+def sales_loaded_since(spark: SparkSession, base: str, since: str = "2023-03-01 00:00:00+00:00") -> DataFrame:
+    """All rows of the dates that finished loading since a job's last visit."""
+    rows, _ = history.loaded_since(tables.audit_marks(spark, base), tables.staged_sales(spark, base), since)
+    return rows.select(*STAGED_COLUMNS, "loaded_at")
+
+
+def consolidate_sales_history(spark: SparkSession, base: str) -> DataFrame:
+    """One sales history, each date from the best of the API capture, the old raw and the old staging zone."""
+    return history.sales_history(
+        spark, tables.responses(spark, base), tables.feeds(spark, base), tables.raw_files(spark, base),
+        tables.staged_sales(spark, base), new_work_dir(spark, "history"),
+    )
+
+
+def record_drop_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Loads that ended without error but with far fewer records than the feed's last ones."""
+    return loads.record_drops(write_load_audit(spark, base))
+
+
 def salvage_failed_dates(spark: SparkSession, base: str) -> DataFrame:
     """Records of the pages served before the error, for dates that no complete run covers."""
     z = jobs.Zones.fresh(spark, "salvage")

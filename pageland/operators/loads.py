@@ -8,7 +8,7 @@ their joins against per-(feed_id, ds) tables are planned by adaptive execution
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageland.schema import SALES_FIELD_NAMES
@@ -56,7 +56,7 @@ def feed_load_coverage(feeds: DataFrame, audit: DataFrame, open_end: str = OPEN_
 
 def latest_marks(audit: DataFrame) -> DataFrame:
     """The mark that counts per (feed_id, ds): latest loaded_at, ties by higher audit_id."""
-    latest = F.max_by(F.struct("pages", "rejected_pages", "records", "audit_id"), F.struct("loaded_at", "audit_id"))
+    latest = F.max_by(F.struct("pages", "rejected_pages", "records", "audit_id", "loaded_at"), F.struct("loaded_at", "audit_id"))
     return audit.groupBy("feed_id", "ds").agg(latest.alias("m")).select("feed_id", "ds", "m.*")
 
 
@@ -210,3 +210,16 @@ def due_files(files: DataFrame, staged: DataFrame) -> DataFrame:
     loaded = staged.groupBy(*page).agg(F.max("loaded_at").alias("loaded_at"))
     current = changed.join(loaded, page).where(F.col("changed_at") <= F.col("loaded_at"))
     return files.join(current, page, "left_anti")
+
+
+def record_drops(loads: DataFrame, before: int = 7) -> DataFrame:
+    """Loads with fewer than half of the records that the loads before them usually had.
+
+    ``loads`` has feed_id, ds and records. Usual is the lower median over so many loads of the feed
+    just before this one; a load with fewer than that before it is left out.
+    """
+    earlier = Window.partitionBy("feed_id").orderBy("ds").rowsBetween(-before, -1)
+    last = F.array_sort(F.collect_list("records").over(earlier))
+    usual = F.when(F.size(last) == before, F.get(last, F.lit((before - 1) // 2)))
+    rows = loads.select("feed_id", "ds", "records", usual.alias("usual"))
+    return rows.where(2 * F.col("records") < F.col("usual"))

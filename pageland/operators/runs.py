@@ -241,6 +241,10 @@ class Extraction:
         """Accepted pages of every complete run, counting or not."""
         return complete_run_pages(self.responses, self.final, self.runs)
 
+    def pages_until_error(self) -> DataFrame:
+        """Pages that each run got before whatever ended it, with run_id."""
+        return page_bodies(self.responses, _page_keys(self.final, self.runs)).select("run_id", *_page_columns())
+
     def salvaged_pages(self) -> DataFrame:
         """Pages served before the error, for the dates that no complete run covers."""
         return page_bodies(self.responses, _page_keys(self.final, best_failed_runs(self.runs))).select(*_page_columns())
