@@ -18,12 +18,26 @@ from pageland.config import new_work_dir, prepare
 from pageland.functions.records import starts_as_array
 from pageland.operators import loads, monitoring, quality, sales, staging
 from pageland.operators.runs import Extraction
-from pageland.plans import expiry, files, history
+from pageland.plans import custom, expiry, files, history
 from pageland.plans import loads as jobs
 from pageland.schema import AVRO, SALES_FIELD_NAMES, STAGED_COLUMNS
 from pageland.sinks import zones
 from pageland.sources import raw_zone, tables
 
+# A sale with what some feeds send beside the four fields, as an Avro record schema.
+EXTENDED_SALES = """{"type": "record", "name": "ExtendedSales", "fields": [
+    {"name": "client", "type": ["null", "string"], "default": null},
+    {"name": "purchase_date", "type": "string"},
+    {"name": "product", "type": "string"},
+    {"name": "price", "type": "long"},
+    {"name": "currency", "type": ["null", "string"], "default": null},
+    {"name": "qty", "type": ["null", "int"], "default": null},
+    {"name": "meta", "default": null, "type": ["null", {"type": "record", "name": "Meta", "fields": [
+        {"name": "store", "type": {"type": "record", "name": "Store", "fields": [
+            {"name": "id", "type": "int"},
+            {"name": "tags", "type": {"type": "array", "items": "string"}}]}},
+        {"name": "coupon", "type": ["null", "string"], "default": null}]}]}]}"""
+
 DAILY_RUN_DATE = "2022-11-25"
 READ_START, READ_END = "2022-08-09", "2023-02-08"
 
@@ -204,6 +218,16 @@ def stage_raw_zone(spark: SparkSession, base: str) -> DataFrame:
     return files.stage_files(spark, tables.raw_files(spark, base), new_work_dir(spark, "raw-stage"))
 
 
+def stage_custom_schema(spark: SparkSession, base: str) -> DataFrame:
+    """Stage accepted pages with the optional and nested fields that some feeds send."""
+    rows = custom.stage_with_schema(_extraction(spark, base).pages(), new_work_dir(spark, "extended"), EXTENDED_SALES)
+    store = F.col("meta.store")
+    return rows.select(
+        "ds", "feed_id", "source_stem", "client", "purchase_date", "product", "price", "currency", "qty",
+        store["id"].alias("store_id"), store["tags"].alias("store_tags"), F.col("meta.coupon").alias("coupon"),
+    )
+
+
 def raw_zone_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Every raw-zone page file that staging rejects, with its first violation."""
     prepare(spark)

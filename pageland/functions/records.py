@@ -23,6 +23,8 @@ last occurrence when ``spark.sql.variant.allowDuplicateKeys`` is true (see
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,6 +39,11 @@ HUGE_NUMBER = "huge_number"
 FIELDS_STRUCT = "struct<" + ",".join(f"{name}:variant" for name, _, _ in SALES_FIELDS) + ">"
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def parse_document(body: Column) -> Column:
     """The body as one VARIANT document, or NULL when it is not exactly one JSON value.
 
@@ -47,9 +54,9 @@ def parse_document(body: Column) -> Column:
     """
     mark = F.xxhash64(body)
     wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), mark.cast("string"), F.lit("]")))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    closed = F.try_variant_get(F.get(items, 1), "$", "bigint") == mark
-    return F.when((F.size(items) == 2) & closed, F.get(items, 0))
+    closed = lambda items: F.try_variant_get(F.get(items, F.lit(1)), "$", "bigint") == mark
+    whole = lambda items: F.when((F.size(items) == 2) & closed(items), F.get(items, F.lit(0)))
+    return let(F.try_variant_get(wrapped, "$", "array<variant>"), whole)
 
 
 def elements_of(document: Column) -> Column:

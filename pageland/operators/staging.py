@@ -82,11 +82,17 @@ def staged_records(pages: DataFrame, keys: list[str] | None = None) -> DataFrame
 def rejected_pages(pages: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per rejected page: ``keys`` plus pos, field, reason of the first violation."""
     keys = keys or ["feed_id", "ds", "source_stem"]
-    return (
-        judge_pages(pages.select(*keys, "body"))
-        .where(F.col("reason").isNotNull())
-        .select(*keys, "pos", "field", "reason")
-    )
+    return violations(judge_pages(pages.select(*keys, "body")), *keys)
+
+
+def violations(judged: DataFrame, *keys: str) -> DataFrame:
+    """keys, pos, field and reason of the judged pages that have a violation.
+
+    Exploding null drops the others. A filter would be pushed below the parse, and every body
+    parsed once for it and once for the result.
+    """
+    found = F.when(F.col("reason").isNotNull(), F.array(F.struct("pos", "field", "reason")))
+    return judged.select(*keys, F.explode(found).alias("_found")).select(*keys, "_found.*")
 
 
 def page_record_counts(pages: DataFrame) -> DataFrame:
@@ -112,9 +118,9 @@ def page_record_counts(pages: DataFrame) -> DataFrame:
 
 def record_keys(pages: DataFrame) -> DataFrame:
     """(feed_id, ds, key) for each top-level key of each object element of array bodies."""
-    judged = judge_pages(pages.select("feed_id", "ds", "body"))
-    return (
-        judged.where(F.col("elements").isNotNull())
-        .select("feed_id", "ds", F.explode("elements").alias("e"))
-        .select("feed_id", "ds", F.explode(object_keys(F.col("e"))).alias("key"))
+    parsed = pages.select("feed_id", "ds", elements_of(parse_document(F.col("body"))).alias("elements"))
+    # Spark filters an array column before it explodes it; an expression isn't computed twice.
+    elements = F.when(F.col("elements").isNotNull(), F.col("elements"))
+    return parsed.select("feed_id", "ds", F.explode(elements).alias("e")).select(
+        "feed_id", "ds", F.explode(object_keys(F.col("e"))).alias("key")
     )

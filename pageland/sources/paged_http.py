@@ -20,6 +20,12 @@ feed names and sent as the ``Authorization`` header; it never enters a plan, a
 row or a log line. The ``headers`` and ``params`` options, JSON objects, add the
 caller's own headers and query parameters to every request. Filters are not pushed into the source: dates are options.
 
+:func:`fetch_table` does the same for requests that are rows of a table, which the driver never
+sees; it also takes page ranges, so that one large date can be fetched by several tasks. A request
+other than GET sends its parameters in the body. ``token_header``, ``basic_auth`` or the caller's
+own function add what authorises a request. Method, address and body of every request are in the
+rows; headers are not, since they hold the secrets.
+
 The HTTP call goes through a *transport*, a callable (method, url, params,
 headers, timeout) -> (status, body). The default uses :mod:`urllib`; tests pass
 an importable replay transport with the ``transport`` option
@@ -28,16 +34,21 @@ an importable replay transport with the ``transport`` option
 
 from __future__ import annotations
 
+import base64
 import importlib
 import json
 import os
+import ssl
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from http.client import HTTPException
+from itertools import batched
 from typing import Callable, Iterator
 
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -51,27 +62,56 @@ RESPONSE_SCHEMA = StructType(
         StructField("body", StringType()),
         StructField("error", StringType()),
         StructField("refused", BooleanType()),
+        StructField("method", StringType()),
+        StructField("url", StringType()),
+        StructField("request_body", StringType()),
     ]
 )
 
-Transport = Callable[[str, str, dict, dict, float], tuple]
+KINDS = [pa.int64(), pa.string(), *[pa.int32()] * 3, pa.string(), pa.string(), pa.bool_(), *[pa.string()] * 3]
+
+Transport = Callable[..., tuple]
 
 
-def urllib_transport(method: str, url: str, params: dict, headers: dict, timeout: float) -> tuple:
-    """Plain HTTP call; returns (status, body). Connection problems raise OSError."""
+def with_query(method: str, url: str, params: dict) -> tuple[str, str | None]:
+    """The address to call and the body to send; only GET has its parameters in the address."""
     query = urllib.parse.urlencode(params)
-    request = urllib.request.Request(f"{url}?{query}", method=method, headers=headers)
+    return (f"{url}?{query}", None) if method == "GET" else (url, query)
+
+
+def urllib_transport(method: str, url: str, params: dict, headers: dict, timeout: float,
+                     proxies: dict | None = None, ca_file: str | None = None) -> tuple:
+    """Plain HTTP call; returns (status, body). Connection problems raise OSError.
+
+    ``proxies`` maps http and https to a proxy; ``ca_file`` has the certificates to trust.
+    """
+    target, body = with_query(method, url, params)
+    request = urllib.request.Request(target, body and body.encode(), method=method, headers=headers)
+    secure = urllib.request.HTTPSHandler(context=ssl.create_default_context(cafile=ca_file))
+    opener = urllib.request.build_opener(secure, *([urllib.request.ProxyHandler(proxies)] if proxies else []))
     try:
-        with urllib.request.urlopen(request, timeout=timeout) as reply:
+        with opener.open(request, timeout=timeout) as reply:
             return reply.status, reply.read().decode("utf-8", errors="replace")
     except urllib.error.HTTPError as err:
         return err.code, err.read().decode("utf-8", errors="replace")
 
 
-def imported(spec: str | None, default: Callable) -> Callable:
-    """The callable that ``package.module:function`` names."""
-    if not spec:
-        return default
+def token_header(request: dict) -> dict:
+    """The token in the environment variable that the feed names, sent as it is."""
+    token = os.environ.get(request.get("token_env") or "", "")
+    return {"Authorization": token} if token else {}
+
+
+def basic_auth(request: dict) -> dict:
+    """Basic authentication; the feed's environment variable holds ``user:password``."""
+    login = os.environ.get(request.get("token_env") or "", "")
+    return {"Authorization": f"Basic {base64.b64encode(login.encode()).decode()}"} if login else {}
+
+
+def imported(spec: str | Callable | None, default: Callable) -> Callable:
+    """The callable that ``package.module:function`` names; a callable stands for itself."""
+    if not spec or callable(spec):
+        return spec or default
     module, _, name = spec.partition(":")
     return getattr(importlib.import_module(module), name)
 
@@ -91,41 +131,69 @@ def _retryable(status: int | None) -> bool:
 
 def fetch_date(request: dict, transport: Transport, retries: int, retry_delay: float, timeout: float,
                check: Callable[[dict, dict], bool] = accepts_by_feed_rule,
-               own_headers: dict | None = None, own_params: dict | None = None) -> Iterator[tuple]:
-    """Yield one row per response of one (feed, date), stopping as the paging rules say."""
+               own_headers: dict | None = None, own_params: dict | None = None,
+               auth: Callable[[dict], dict] = token_header, own_options: dict | None = None) -> Iterator[tuple]:
+    """Yield one row per response of one (feed, date), stopping as the paging rules say.
+
+    A request with ``first_page`` and ``last_page`` fetches that range of pages alone.
+    """
     feed_id, ds = int(request["feed_id"]), request["ds"]
-    token = os.environ.get(request.get("token_env") or "", "")
-    headers = {**(own_headers or {}), **({"Authorization": token} if token else {})}
+    headers = {**(own_headers or {}), **auth(request)}
     url = request["base_url"].rstrip("/") + "/" + request["endpoint"].lstrip("/")
-    ends = set(request.get("end_statuses") or [404])
-    max_pages = request.get("max_pages")
-    page = 1
-    while True:
+    method = request.get("method") or "GET"
+    max_pages, last_page = request.get("max_pages"), request.get("last_page")
+    page = request.get("first_page") or 1
+    while last_page is None or page <= last_page:
+        params = {**(own_params or {}), "date": ds, "page": page}
+        asked = (method, *with_query(method, url, params))
         for attempt in range(1, retries + 2):
             try:
-                params = {**(own_params or {}), "date": ds, "page": page}
-                status, body = transport(request.get("method", "GET"), url, params, headers, timeout)
+                status, body = transport(method, url, params, headers, timeout, **(own_options or {}))
                 error = None
             except (OSError, HTTPException) as err:
                 status, body, error = None, None, type(err).__name__
             response = {"status": status, "body": body, "page": page, "attempt": attempt}
             refused = status == 200 and not check(response, request)
-            yield (feed_id, ds, page, attempt, status, body, error, refused)
+            yield (feed_id, ds, page, attempt, status, body, error, refused, *asked)
             if not _retryable(status) or attempt > retries:
                 break
             time.sleep(retry_delay)
-        if status in ends:
-            return
-        if status != 200:
-            return  # failed date: retries exhausted or a non-retryable status
-        if refused:
-            return
+        if status != 200 or refused:
+            return  # the end of the data, or a failed date
         if max_pages is not None and page > int(max_pages):
-            yield (feed_id, ds, page + 1, 0, None, None, "max_pages_exceeded", False)
+            yield (feed_id, ds, page + 1, 0, None, None, "max_pages_exceeded", False, None, None, None)
             return
         page += 1
 
 
+def fetch_table(requests: DataFrame, connect: Callable[[dict], Transport] | None = None, retries: int = 2,
+                retry_delay: float = 1.0, timeout: float = 30.0, check: str | Callable | None = None,
+                auth: str | Callable | None = None, headers: dict | None = None, params: dict | None = None,
+                request_options: dict | None = None, rows_at_once: int = 50) -> DataFrame:
+    """Send the requests of a table from the executors that hold its rows; one row per response.
+
+    The table has the columns that the ``requests`` option has as keys, and may have first_page and
+    last_page. Spread its rows as many ways as the API takes calls at once. ``connect`` gives the
+    transport for a request's row, for instance one that keeps a connection open for all pages.
+    """
+    ship_by_value()
+    names = RESPONSE_SCHEMA.names
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema(list(zip(names, KINDS)))
+        for batch in batches:
+            for request in batch.to_pylist():
+                transport = connect(request) if connect else urllib_transport
+                rows = fetch_date(
+                    request, transport, retries, retry_delay, timeout, imported(check, accepts_by_feed_rule),
+                    headers, params, imported(auth, token_header), request_options,
+                )
+                for some in batched(rows, rows_at_once):
+                    yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in some], schema=schema)
+
+    return requests.mapInArrow(fetch, RESPONSE_SCHEMA)
+
+
 class PagedHttpReader(DataSourceReader):
     def __init__(self, options: dict):
         self.requests = json.loads(options["requests"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pageland.sources.paged_http import fetch_date
+from pageland.sources.paged_http import basic_auth, fetch_date
 
 REQUEST = {
     "feed_id": 1, "ds": "2022-08-09", "base_url": "https://api.test", "endpoint": "sales",
@@ -108,9 +108,41 @@ def test_live_pages_land_until_the_callers_check_refuses_one(spark, tmp_path):
     )
     outcomes = live.fetch_and_land(
         spark, feeds, requests, str(tmp_path / "raw"), transport="tests.replay_api:answer", retries=1, retry_delay=0,
-        check="tests.replay_api:is_array", headers='{"X-Client": "nightly"}', params='{"region": "north"}',
+        check="tests.replay_api:is_array", headers={"X-Client": "nightly"}, params={"region": "north"},
     )
     rows = {str(r.ds): (r.accepted, r.end_page, r.end_status, r.outcome) for r in outcomes.collect()}
     assert rows == {"2022-08-09": (2, 3, 200, "check"), "2022-08-10": (0, 1, 500, "error")}
     landed = read_landed_pages(spark, str(tmp_path / "raw"))
     assert sorted((str(r.ds), r.page) for r in landed.collect()) == [("2022-08-09", 1), ("2022-08-09", 2)]
+
+
+def test_post_requests_send_their_parameters_in_the_body(monkeypatch):
+    """The login is made up for the test, and must not be in the log."""
+    monkeypatch.setenv("PAGELAND_TEST_TOKEN", "user:made-up")
+    transport, calls = replay([(404, "")])
+    seen = []
+    tracked = lambda *args, **options: (seen.append(options), transport(*args))[1]
+    request = {**REQUEST, "method": "POST"}
+    (row,) = fetch_date(request, tracked, 0, 0, 1, auth=basic_auth, own_params={"region": "north"}, own_options={"ca_file": "x.pem"})
+    assert row[8:] == ("POST", "https://api.test/sales", "region=north&date=2022-08-09&page=1")
+    assert calls[0][3] == {"Authorization": "Basic dXNlcjptYWRlLXVw"} and seen == [{"ca_file": "x.pem"}]
+
+
+def test_many_pages_of_one_date_are_fetched_side_by_side(spark, tmp_path):
+    """Two invented dates: one of 1,234 pages, and one that breaks off in the second wave."""
+    from pyspark.sql import functions as F
+
+    from pageland.plans import live
+
+    def connect(request):
+        pages = 1234 if request["ds"] == "2022-08-09" else 130
+        tag = f"{request['first_page']}"
+        return lambda method, url, params, headers, timeout: (200, tag) if params["page"] <= pages else (404 if pages > 999 else 500, "")
+
+    rows = [(1, ds, "http://x.example", "sales", [404]) for ds in ("2022-08-09", "2022-08-10")]
+    requests = spark.createDataFrame(rows, "feed_id long, ds string, base_url string, endpoint string, end_statuses array<int>")
+    got = live.fetch_in_waves(requests, str(tmp_path / "responses"), range_pages=100, connect=connect, retries=0)
+    pages = got.where("status = 200").groupBy("ds").agg(F.count("*"), F.max("page"), F.count_distinct("body")).orderBy("ds")
+    assert [tuple(r) for r in pages.collect()] == [("2022-08-09", 1234, 1234, 13), ("2022-08-10", 130, 130, 2)]
+    ends = {(r["ds"], r["status"]) for r in got.where("page in (1235, 131) and status <> 200").collect()}
+    assert ends == {("2022-08-09", 404), ("2022-08-10", 500)}

@@ -23,6 +23,10 @@ RECORD = '{"purchase_date": "2022-08-09", "product": "pen", "price": 5}'
         (None, "malformed_json"),
         (RECORD, "not_array"),
         ("[1]", "not_object"),
+        (f"[{RECORD}, {RECORD.replace('5', '9' * 40)}]", "out_of_range"),
+        (f"[{RECORD.replace('5', '-' + '9' * 20)}]", "out_of_range"),
+        (f"[{RECORD.replace('5', '9' * 20 + '.0')}]", "wrong_type"),
+        (f"[{RECORD.replace('5', '1e30')}]", "wrong_type"),
     ],
 )
 def test_body(spark, body, reason):
