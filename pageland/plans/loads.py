@@ -51,8 +51,8 @@ MARK_SCHEMA = (
 )
 # Record fields as stored in Avro, then the partition folders of the staging zone.
 STAGE_SCHEMA = (
-    "client string, purchase_date string, product string, price int, source_stem string, "
-    "load_id string, ds date, feed_id bigint"
+    "client string, purchase_date string, product string, price int, source_stem string, feed_id bigint, "
+    "load_id string, ds date"
 )
 # The load of records that were there before; it sorts before all others.
 ADOPTED = "0"

@@ -22,8 +22,8 @@ SALES_FIELD_NAMES = [name for name, _, _ in SALES_FIELDS]
 def sales_avro_schema(name: str = "Sales", with_source: bool = False) -> str:
     """Avro record schema of a staged sale, embedded in every staged file.
 
-    ``with_source`` adds ``source_stem``, the page a record came from, as a last field
-    with a default, so that a reader of the four sale fields still works.
+    ``with_source`` adds ``source_stem``, the page a record came from, and ``feed_id`` as last
+    fields with a default, so that a reader of the four sale fields still works.
     """
     fields = []
     for field, kind, default in SALES_FIELDS:
@@ -33,6 +33,7 @@ def sales_avro_schema(name: str = "Sales", with_source: bool = False) -> str:
         fields.append(entry)
     if with_source:
         fields.append({"name": "source_stem", "type": "string", "default": ""})
+        fields.append({"name": "feed_id", "type": "long", "default": -1})
     return json.dumps({"type": "record", "name": name, "fields": fields})
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pageland.schema import AVRO, REJECT_COLUMNS, SALES_FIELD_NAMES, sales_avro_schema
 
 RAW_PARTITIONS = ["load_id", "ds", "conn_id"]
-STAGE_PARTITIONS = ["load_id", "ds", "feed_id"]
+STAGE_PARTITIONS = ["load_id", "ds"]
 
 # Loads that this process has written, as (folder, load_id); only these may it delete again.
 _written_here: set[tuple[str, str]] = set()
@@ -50,10 +50,10 @@ def write_raw_pages(pages: DataFrame, raw_dir: str, load_id: str, one_file_per_p
 
 
 def write_staged(records: DataFrame, stage_dir: str, load_id: str, compression: str = "snappy") -> None:
-    """Add a load's records as Avro files, a folder per date and feed, whatever the number of pages."""
+    """Add a load's records as Avro files, a folder per date, whatever the number of pages and feeds."""
     _written_here.add((stage_dir, load_id))
     rows = records.withColumn("load_id", F.lit(load_id))
-    rows = rows.select(*SALES_FIELD_NAMES, "source_stem", *STAGE_PARTITIONS).hint("rebalance", "ds", "feed_id")
+    rows = rows.select(*SALES_FIELD_NAMES, "source_stem", "feed_id", *STAGE_PARTITIONS).hint("rebalance", "ds")
     (
         rows.write.mode("append")
         .format(AVRO)
@@ -72,8 +72,8 @@ def write_rejects(rejects: DataFrame, rejects_dir: str, load_id: str = "") -> No
 
 def write_marks(marks: DataFrame, folder: str, *partitions: str) -> None:
     """Add marks, one row per feed and date, in one commit."""
-    if partitions:
-        marks = marks.hint("rebalance", *partitions)
+    if partitions:  # one small file for each folder, written side by side
+        marks = marks.repartition(marks.sparkSession.sparkContext.defaultParallelism, *partitions)
     marks.write.mode("append").partitionBy(*partitions).parquet(folder)
 
 
