@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageland.llm.tables import SPACE, text_of, without_ids, written
+from pageland.llm.tables import SPACE, text_of, without_copies, written
 
 SALTS = 16
 
@@ -75,5 +75,8 @@ def exact_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, one of each group of copies, with all their columns."""
-    return without_ids(docs, exact_copies(docs).filter(~F.col("kept")))
+    """The documents that stay, one of each group of copies, with all their columns.
+
+    Repeated rows are copies too. Different texts that share a doc_id, or have none, all stay.
+    """
+    return without_copies(docs, lambda rows: exact_copies(rows).filter(~F.col("kept")))

@@ -175,7 +175,7 @@ def train(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> Langua
     reads the sample of a language. A fifth of the sample isn't counted but calibrates the
     rejection: a text is turned down if its cross-entropy exceeds the usual one by more than that
     of nearly all these texts did, with a margin and in view of its length. A language with
-    fewer than ENOUGH of these texts turns nothing down.
+    fewer than ENOUGH of these texts goes by the limits of the others.
     """
     labelled = labelled.select("doc_id", "text", "lang").filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
     if labelled.isEmpty():
@@ -220,17 +220,19 @@ def calibrate(models: LanguageModels, texts: DataFrame) -> None:
     place = F.create_map(*[F.lit(x) for i, lang in enumerate(models.languages) for x in (lang, i)])
     own = measured.filter(F.col("chars") > 0).select("lang", "chars", F.get("entropy", place[F.col("lang")]).alias("own"))
     rows = own.filter(F.col("lang").isin(models.languages)).toPandas()
+    usual = rows.groupby("lang")["own"].median()
     rows = rows[rows.groupby("lang")["own"].transform("size") >= ENOUGH]
     if rows.empty:
         return
-    usual = rows.groupby("lang")["own"].median()
     excess, root = rows["own"] - rows["lang"].map(usual), np.sqrt(rows["chars"])
     models.chance = CHANCE * (excess.abs() * root).median()
     # Junk with a label must not set the limit, so the largest values don't count.
     beyond = np.sort(excess - models.chance / root)[: -1 - int(JUNK * len(rows))]
-    for lang, bits in usual.items():
-        at = models.languages.index(lang)
-        models.usual[at], models.allowed[at] = bits, MARGIN * max(0.0, beyond[-1])
+    for at, lang in enumerate(models.languages):
+        # A language with few texts is held to the highest of all, with the limit of the others.
+        few = lang not in set(rows["lang"])
+        models.usual[at] = max(usual.max(), usual.get(lang, 0.0)) if few else usual[lang]
+        models.allowed[at] = MARGIN * max(0.0, beyond[-1])
 
 
 def identify(docs: DataFrame, models: LanguageModels | None) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pageland.llm.batches import text_slices, whole_groups
 from pageland.llm.components import connected_components
-from pageland.llm.tables import without_ids, written
+from pageland.llm.tables import without_copies, written
 from pageland.llm.words import mix, word_hashes
 
 NGRAM = 5
@@ -267,5 +267,9 @@ def similar_documents(
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each class of similar ones, that with the smallest doc_id, and all others."""
-    return without_ids(docs, similar_documents(docs).filter("doc_id <> class_id"))
+    """One document of each class of similar ones, that with the smallest doc_id, and all others.
+
+    Different texts that share a doc_id, or have none, are judged one by one. Texts without a word
+    all stay.
+    """
+    return without_copies(docs, lambda rows: similar_documents(rows).filter("doc_id <> class_id"))

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,11 +34,24 @@ for kind, chars in ((LOWER, range(97, 123)), (UPPER, range(65, 91)), (DIGIT, ran
 LENGTHS = np.array([4, 8, 16, 24, 32, 64])
 SHAPES = 64 * (len(LENGTHS) + 1)
 WORDS = 4096
-# Feature groups: shape of a token and its neighbours, the words themselves, and the whole text.
-SIZES = [SHAPES, SHAPES, SHAPES, WORDS, WORDS, WORDS, 8]
+LONGEST_WORD = 16
+# Feature groups: shape of a token and its neighbours, the words themselves, the whole text, and
+# what shapes have in common: the kinds of characters, and how often these change within the token.
+CHANGES = np.array([1, 2, 3, 5, 8, 13])
+SIZES = [SHAPES, SHAPES, SHAPES, WORDS, WORDS, WORDS, 8, 64, (len(CHANGES) + 1) * (len(LENGTHS) + 1)]
 OFFSETS = np.cumsum([0, *SIZES[:-1]])
 
+# Made-up secrets to learn from: names before the value, and the characters of a value.
+NAMES = ["", "", "", "key=", "auth:", "cred=", "pin=", "login:", "Bearer ", "pw "]
+ALPHABETS = [
+    string.ascii_letters + string.digits,
+    string.ascii_letters + string.digits + "+/_",
+    string.ascii_uppercase + string.digits,
+    string.ascii_lowercase + string.digits,
+]
+
 SAMPLE_TEXTS = 20_000
+WINDOWS_PER_TEXT, DISGUISES = 4, 4
 WINDOW = 8
 ROUNDS = 80
 
@@ -61,9 +77,16 @@ def token_features(joined: np.ndarray, text_ends: np.ndarray) -> tuple[np.ndarra
     if not len(starts):
         return features, starts, ends, text
     # The byte after a token is white space, so it adds no more than a fixed bit to its kinds.
-    kinds = np.bitwise_or.reduceat(BYTE_KIND[joined] * (joined > 32), starts).astype(np.int32)
-    shape = kinds + 64 * np.searchsorted(LENGTHS, ends - starts)
-    word = (hashes % np.uint64(WORDS)).astype(np.int32)
+    of_byte = BYTE_KIND[joined] * (joined > 32)
+    kinds = np.bitwise_or.reduceat(of_byte, starts).astype(np.int32)
+    length = np.searchsorted(LENGTHS, ends - starts)
+    shape = kinds + 64 * length
+    turns = np.concatenate([[False], (of_byte[1:] != of_byte[:-1]) & (of_byte[1:] > 0) & (of_byte[:-1] > 0)])
+    changes = np.searchsorted(CHANGES, np.add.reduceat(turns, starts, dtype=np.int32), side="right")
+    features[:, 7], features[:, 8] = kinds, changes * (len(LENGTHS) + 1) + length
+    # A token with digits, or a very long one, is no word to learn by heart; its shape must do.
+    unique = (kinds & DIGIT > 0) | (ends - starts > LONGEST_WORD)
+    word = np.where(unique, 0, hashes % np.uint64(WORDS)).astype(np.int32)
     same = text[1:] == text[:-1]
     for column, values in ((0, shape), (3, word)):
         features[:, column] = values
@@ -162,29 +185,67 @@ def fit(features: np.ndarray, tags: np.ndarray, rounds: int = ROUNDS, penalty: f
     return ChainModel(weights.astype(np.float32), steps)
 
 
+def disguised(text: bytes, spans: list[tuple[int, int]], draw: random.Random) -> tuple[bytes, list[tuple[int, int]]]:
+    """The text with made-up secrets of other forms in place of its matches, and where they are.
+
+    No pattern knows their names, and their values mix letters, digits and joiners in other ways.
+    So the field has to learn from shape and surroundings what the patterns read off a keyword.
+    """
+    out, found, used, size = [], [], 0, 0
+    for start, end in sorted(spans):
+        if start < used:
+            continue
+        chars = draw.choice(ALPHABETS)
+        value = "".join(draw.choices(chars, k=draw.randrange(12, 48)))
+        if draw.random() < 0.3:
+            value = "-".join(value[i : i + 6] for i in range(0, len(value), 6))
+        value = draw.choice(["{}", "{}", '"{}"', "{}.", "({})"]).format(draw.choice(NAMES) + value).encode()
+        out += [text[used:start], value]
+        size += start - used
+        found.append((size, size + len(value)))
+        # A quote that closed the value goes with it.
+        size, used = size + len(value), end + (text[end : end + 1] in (b'"', b"'"))
+    return b"".join([*out, text[used:]]), found
+
+
 def training_windows(docs: DataFrame, sample_texts: int) -> DataFrame:
-    """Windows of tokens around pattern matches, and one from the middle of every fourth text."""
+    """Windows of tokens around pattern matches, and others without a secret.
+
+    Each text with matches is used DISGUISES times more with its secrets disguised, and gives
+    WINDOWS_PER_TEXT windows at most each time. Every fourth text gives its middle, and two tokens that look like code but
+    match nothing, such as addresses, dates and numbers.
+    """
     share = min(1.0, sample_texts / max(docs.count(), 1))
     length = 2 * WINDOW + 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_slices(batches):
+        for _, plain in text_slices(batches):
+            texts, marked = list(plain), [[s[:2] for s in sorted(base_spans(raw))] for raw in plain]
+            for raw, spans in zip(plain, list(marked)):
+                for turn in range(DISGUISES if spans else 0):
+                    changed, places = disguised(raw, spans, random.Random(zlib.crc32(raw, turn)))
+                    texts.append(changed)
+                    marked.append(places)
             joined, text_ends = joined_texts(texts)
             features, starts, ends, text = token_features(joined, text_ends)
             tags = np.zeros(len(starts), dtype=np.int64)
             bounds = np.searchsorted(text, np.arange(len(texts) + 1))
-            middles = []
-            for n, raw in enumerate(texts):
+            coded = (features[:, 0] % 64 & (DIGIT | JOINER)) > 0
+            middles: list[int] = []
+            for n, (raw, spans) in enumerate(zip(texts, marked)):
                 low, high = bounds[n], bounds[n + 1]
-                if n % 4 == 0:
-                    middles.append((low + high) // 2)
-                for start, end, _ in sorted(base_spans(raw)):
+                own = []
+                for start, end in spans:
                     first = np.searchsorted(ends, text_ends[n] - len(raw) - 1 + start, side="right")
                     last = np.searchsorted(starts, text_ends[n] - len(raw) - 1 + end)
                     if last > first and not tags[first]:
                         tags[first:last] = INSIDE
                         tags[first] = BEGIN
-                        middles.append((first + last) // 2)
+                        own.append((first + last) // 2)
+                middles += own[:: -(-len(own) // WINDOWS_PER_TEXT) or 1]
+                if n % 4 == 0 and n < len(plain):
+                    like = low + np.flatnonzero(coded[low:high] & (tags[low:high] == OUTSIDE))
+                    middles += [(low + high) // 2, *like[:: max(1, len(like) // 2)][:2].tolist()]
             at = [m - WINDOW for m in middles if m >= WINDOW and m + WINDOW < len(tags)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([features[i : i + length].tobytes() for i in at], pa.binary()), pa.array([tags[i : i + length].tobytes() for i in at], pa.binary())],
@@ -195,7 +256,7 @@ def training_windows(docs: DataFrame, sample_texts: int) -> DataFrame:
 
 
 def train(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> ChainModel | None:
-    """Fit the field on about sample_texts texts, with the pattern matches as labels.
+    """Fit the field on about sample_texts texts, with the pattern matches as labels, also disguised.
 
     Without a match in the sample there is nothing to learn from, and the result is None.
     """

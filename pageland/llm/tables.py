@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,14 +35,23 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Rows of docs whose doc_id is not in dropped, one row for each doc_id.
+def without_copies(docs: DataFrame, copies: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows of docs that copies doesn't name, with all their columns.
 
-    Rows without a doc_id can't be named by a decision, so all of them stay.
+    ``copies`` gets doc_id and text of every row and returns the doc_id of the rows to drop. A row
+    whose doc_id is missing, or that shares it with another row, goes by a number of its own there,
+    higher than any id, so each row is judged by its own text.
     """
-    named = docs.filter(F.col("doc_id").isNotNull())
-    named = named.join(dropped.select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).unionByName(docs.filter(F.col("doc_id").isNull()))
+    same = F.col("doc_id").eqNullSafe(F.col("_shared"))
+    ids = docs.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1 or doc_id is null")
+    ids = written(ids.select(F.col("doc_id").alias("_shared")), "shared-ids")
+    rows = docs.withColumn("_row", F.col("doc_id").cast("long"))
+    if not ids.isEmpty():
+        # Written once, so that a row keeps its number.
+        odd = docs.join(ids, same, "left_semi").withColumn("_row", F.lit(1 << 62) + F.monotonically_increasing_id())
+        rows = rows.join(ids, same, "left_anti").unionByName(written(odd, "rows-with-shared-ids"))
+    dropped = copies(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"))
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def running_total(df: DataFrame, order: list[str], value: str, total: str) -> DataFrame:

@@ -61,6 +61,17 @@ def test_archives_round_trip(spark):
     assert warc.find_pages(directory, folder, "https://nowhere.example.org/") == []
 
 
+def test_pages_that_share_an_id_keep_their_payloads(spark):
+    """Invented pages: page 5 exists twice with different texts, one of which page 9 has too."""
+    long, other = "a" * 2000, "b" * 2000
+    rows = [(5, "http://a.example/", long), (5, "http://b.example/", other), (9, "http://c.example/", long), (None, None, long)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    folder = new_work_dir(spark, "archives")
+    directory = warc.write_index(warc.write_archives(pages, folder, "2024-01-01T00:00:00Z"), folder)
+    read = warc.read_pages(warc.read_captures(directory, folder), folder).collect()
+    assert {(r["page_id"], r["html"], r["refers_to"]) for r in read} == {(5, None, 9), (5, other, None), (9, long, None), (None, long, None)}
+
+
 def test_an_empty_table_has_an_empty_archive(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     folder = new_work_dir(spark, "archives")

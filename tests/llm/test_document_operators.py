@@ -162,6 +162,30 @@ def test_the_field_finds_secrets_that_it_has_not_seen(spark):
     assert nothing == [] and len(found) == 1 and re.fullmatch(rb'token = "[0-9a-f]{40}', fresh[0][slice(*found[0][:2])])
 
 
+def test_the_field_finds_forms_that_no_pattern_knows(spark):
+    """All secrets here are made up, as are the addresses and numbers that must not be taken for one."""
+    draw = random.Random(2)
+    prose = lambda: " ".join(draw.choice(["we", "went", "home", "at", "noon", "again", "on", "2021-04-05", "www.site.org/a", "3.50"]) for _ in range(25))
+    code = lambda k=32: "".join(draw.choices("ABCDEFGHijklmnopqrs0123456789", k=k))
+    rows = [(f'{prose()} token = "{code()}" {prose()}' if i % 3 == 0 else prose() + " " + prose(),) for i in range(900)]
+    model = secret_crf.train(spark.createDataFrame(rows, "text string"))
+    forms = ["ghx_{}", "session {}", "x-signature:{}", "<{}>", "sig={}&", "{}"]
+    hidden = [f"{prose()} {draw.choice(forms).format(code(draw.randrange(20, 40)))} {prose()}".encode() for _ in range(100)]
+    assert not any(secret_crf.base_spans(t) for t in hidden)
+    assert sum(map(bool, secret_crf.model_spans(model, hidden))) >= 80
+    assert sum(map(bool, secret_crf.model_spans(model, [prose().encode() for _ in range(200)]))) <= 4
+
+
+@pytest.mark.parametrize("drop", [exact_dedup.drop_exact_copies, ngram_join.drop_near_copies])
+def test_texts_that_share_an_id_all_stay(spark, drop):
+    words = lambda seed: " ".join(random.Random(seed).choices([f"w{i}" for i in range(500)], k=60))
+    rows = [(1, words(1)), (1, words(2)), (None, words(3)), (None, words(4)), (2, words(2)), (3, words(5)), (3, words(5)), (None, words(4))]
+    table = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, rank string")
+    kept = drop(table)
+    assert kept.columns == table.columns and sorted(r["text"] for r in kept.collect()) == sorted(words(k) for k in range(1, 6))
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} >= {(1, words(1)), (2, words(2))}
+
+
 def test_quality(docs, texts):
     for r in quality_rules.judge(docs).collect():
         text, words = texts[r["doc_id"]], WORD.findall(texts[r["doc_id"]])
