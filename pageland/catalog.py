@@ -18,7 +18,7 @@ from pageland.config import new_work_dir, prepare
 from pageland.functions.records import starts_as_array
 from pageland.operators import loads, monitoring, quality, sales, staging
 from pageland.operators.runs import Extraction
-from pageland.plans import custom, expiry, files, history
+from pageland.plans import custom, expiry, files, history, rewrites
 from pageland.plans import loads as jobs
 from pageland.schema import AVRO, SALES_FIELD_NAMES, STAGED_COLUMNS
 from pageland.sinks import zones
@@ -167,6 +167,14 @@ def expire_old_loads(spark: SparkSession, base: str, grace: timedelta = timedelt
     return expiry.expire_loads(spark, z, now, grace, finished)
 
 
+def erase_inactive_clients(spark: SparkSession, base: str, cutoff: str = "2023-02-08") -> DataFrame:
+    """The whole staging zone after the names of clients who stopped buying were removed."""
+    z = _zone_with_existing(spark, base, "erasure")
+    rewrites.erase_inactive_clients(spark, z, cutoff)
+    loaded = jobs.page_manifest(spark, z).select(*jobs.STAGE_KEYS, "loaded_at")
+    return jobs.staged_zone(spark, z).join(loaded, jobs.STAGE_KEYS).select(*STAGED_COLUMNS, "loaded_at")
+
+
 def load_until_any_error(spark: SparkSession, base: str) -> DataFrame:
     """Every run up to whatever ended it, later runs over earlier ones, page by page."""
     z = jobs.Zones.fresh(spark, "lenient")

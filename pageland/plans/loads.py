@@ -295,6 +295,11 @@ def adopt_staging(staged: DataFrame, zones_: Zones) -> None:
     A page keeps the latest loaded_at of its rows.
     """
     zones.write_staged(staged.select(*STAGE_KEYS, *SALES_FIELD_NAMES), zones_.stage, ADOPTED)
+    describe_adopted(staged, zones_)
+
+
+def describe_adopted(staged: DataFrame, zones_: Zones) -> None:
+    """Write the manifest and the marks of the zone's earliest load, whose records are these."""
     pages = staged.groupBy(*STAGE_KEYS).agg(F.count("*").alias("records"), F.max("loaded_at").alias("loaded_at"))
     pages = pages.withColumns({"run_id": F.lit(None).cast("bigint"), "held_by": F.lit(ADOPTED)})
     write_manifest(pages, zones_, ADOPTED)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageland.schema import AVRO, REJECT_COLUMNS, SALES_FIELD_NAMES, sales_avro_schema
@@ -49,11 +49,16 @@ def write_raw_pages(pages: DataFrame, raw_dir: str, load_id: str, one_file_per_p
     writer.partitionBy(*RAW_PARTITIONS).json(raw_dir)
 
 
-def write_staged(records: DataFrame, stage_dir: str, load_id: str, compression: str = "snappy") -> None:
-    """Add a load's records as Avro files, a folder per date, whatever the number of pages and feeds."""
+def write_staged(records: DataFrame, stage_dir: str, load_id: str, compression: str = "snappy",
+                 by: list[Column] | None = None) -> None:
+    """Add a load's records as Avro files, a folder per date, whatever the number of pages and feeds.
+
+    Spark chooses the size of the files, unless ``by`` says which of a date's records share one.
+    """
     _written_here.add((stage_dir, load_id))
-    rows = records.withColumn("load_id", F.lit(load_id))
-    rows = rows.select(*SALES_FIELD_NAMES, "source_stem", "feed_id", *STAGE_PARTITIONS).hint("rebalance", "ds")
+    rows = records.repartition(*by) if by else records.hint("rebalance", "ds")
+    rows = rows.withColumn("load_id", F.lit(load_id))
+    rows = rows.select(*SALES_FIELD_NAMES, "source_stem", "feed_id", *STAGE_PARTITIONS)
     (
         rows.write.mode("append")
         .format(AVRO)
