@@ -2,8 +2,9 @@
 
 The probability of a word is that of its class, given the words before it, times its share in
 the class. The class comes from a softmax over hashed n-gram and skip features; the share from
-smoothed counts of all training words. Words belong to classes by hash, so the model's size is
-fixed and only the word counts grow with the corpus.
+smoothed counts of all training words. Words belong to classes by hash. The table of feature
+weights grows with the square root of the number of distinct words, up to a size that fits the
+memory of a task.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ from pageland.llm.words import mix, word_hashes
 
 CLASS_BITS = 5
 CLASSES = 1 << CLASS_BITS
-BUCKETS = 4096
 # Rows of the weight table: one feature of each kind for each bucket, then the class priors.
 KINDS = 4
-PRIOR = KINDS * BUCKETS
+LEAST_BUCKETS = 4096
+BUCKETS_PER_ROOT = 16
+# Every task holds four tables of this size at most while it trains.
+MODEL_BYTES = 128 << 20
 ROUNDS = 3
 RATE = 0.2
 BATCH = 1 << 15
@@ -52,7 +55,14 @@ def word_class(words: np.ndarray) -> np.ndarray:
     return (words >> np.uint64(64 - CLASS_BITS)).astype(np.int64)
 
 
-def features(words: np.ndarray, text: np.ndarray) -> np.ndarray:
+def bucket_count(distinct: int, model_bytes: int = MODEL_BYTES) -> int:
+    """Buckets for each kind of feature, a power of two, given the number of distinct words."""
+    wanted = max(LEAST_BUCKETS, int(BUCKETS_PER_ROOT * distinct**0.5))
+    fitting = max(model_bytes // (KINDS * CLASSES * np.dtype(np.float32).itemsize), 1)
+    return min(1 << (wanted - 1).bit_length(), 1 << (fitting.bit_length() - 1))
+
+
+def features(words: np.ndarray, text: np.ndarray, buckets: int) -> np.ndarray:
     """Rows of the weight table for each token: the last three words and the last two together."""
     before = []
     for back in range(1, 4):
@@ -61,7 +71,7 @@ def features(words: np.ndarray, text: np.ndarray) -> np.ndarray:
         word[back:][same] = words[:-back][same]
         before.append(word)
     both = mix(before[0] * START + before[1])
-    return np.stack([(w % np.uint64(BUCKETS)).astype(np.int32) + k * BUCKETS for k, w in enumerate([*before, both])])
+    return np.stack([(w % np.uint64(buckets)).astype(np.int32) + k * buckets for k, w in enumerate([*before, both])])
 
 
 def class_chances(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -69,7 +79,7 @@ def class_chances(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     scores = weights.take(rows[0], axis=0)
     for row in rows[1:]:
         scores += weights.take(row, axis=0)
-    scores += weights[PRIOR]
+    scores += weights[-1]
     # The largest score of each row, by halves: reducing short rows one by one is slower.
     top = scores
     while top.shape[1] > 1:
@@ -86,9 +96,11 @@ def learn(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, classes: n
     error = class_chances(weights, rows)
     error[np.arange(len(classes)), classes] -= 1
     by_class = np.ascontiguousarray(error.T)
+    buckets = len(weights) // KINDS
+    # As 16-bit numbers the buckets are sorted by counting.
+    number = np.uint16 if buckets <= 1 << 16 else np.uint32
     for row in rows:
-        # As 16-bit numbers the buckets are sorted by counting.
-        order = np.argsort((row % BUCKETS).astype(np.uint16), kind="stable")
+        order = np.argsort((row % buckets).astype(number), kind="stable")
         ordered = row[order]
         starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
         touched = ordered[starts]
@@ -101,7 +113,7 @@ def trained_round(docs: DataFrame, weights: np.ndarray) -> np.ndarray:
     """Let every task improve the weights on its texts, and average the results by tokens."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
     schema = "block int, tokens double, weights binary"
-    width = -(-weights.shape[0] // BLOCKS)
+    width, buckets = -(-len(weights) // BLOCKS), len(weights) // KINDS
 
     def to_batch(rows: list[tuple]) -> pa.RecordBatch:
         kinds = [pa.int32(), pa.float64(), pa.binary()]
@@ -111,12 +123,13 @@ def trained_round(docs: DataFrame, weights: np.ndarray) -> np.ndarray:
         own, squares, seen = shared.value.copy(), np.ones_like(shared.value), 0
         for _, texts in text_slices(batches):
             words, text = tokens(texts)
-            rows, classes = features(words, text), word_class(words)
+            rows, classes = features(words, text, buckets), word_class(words)
             for at in range(0, len(words), BATCH):
                 learn(own, squares, rows[:, at : at + BATCH], classes[at : at + BATCH])
             seen += len(words)
         if seen:
-            change = own - shared.value
+            # Half precision is enough for a step and halves what is shuffled.
+            change = (own - shared.value).astype(np.float16)
             yield to_batch([(b, float(seen), change[b * width : (b + 1) * width].tobytes()) for b in range(BLOCKS)])
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,15 +138,15 @@ def trained_round(docs: DataFrame, weights: np.ndarray) -> np.ndarray:
             for block, seen, change in zip(*(c.to_pylist() for c in batch.columns)):
                 total = sums.setdefault(block, [0.0, 0.0])
                 total[0] += seen
-                total[1] = total[1] + seen * np.frombuffer(change, dtype=np.float32)
+                total[1] = total[1] + seen * np.frombuffer(change, dtype=np.float16).astype(np.float32)
         if sums:
-            yield to_batch([(b, seen, (change / seen).astype(np.float32).tobytes()) for b, (seen, change) in sums.items()])
+            yield to_batch([(b, seen, (change / seen).astype(np.float16).tobytes()) for b, (seen, change) in sums.items()])
 
     changes = docs.select("text").mapInArrow(improve, schema).repartition(BLOCKS, "block").mapInArrow(average, schema)
     improved = weights.copy()
     for row in changes.collect():
         block = slice(row["block"] * width, (row["block"] + 1) * width)
-        improved[block] += np.frombuffer(row["weights"], dtype=np.float32).reshape(-1, CLASSES)
+        improved[block] += np.frombuffer(row["weights"], dtype=np.float16).reshape(-1, CLASSES)
     return improved
 
 
@@ -164,7 +177,9 @@ def frequent_words(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarra
     return words[order], times[order]
 
 
-def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2, frequent: int = FREQUENT_WORDS) -> DataFrame:
+def score_texts(
+    docs: DataFrame, folds: int = 7, held_out: int = 2, frequent: int = FREQUENT_WORDS, model_bytes: int = MODEL_BYTES
+) -> DataFrame:
     """Train on the documents outside one fold and score every document's whole text.
 
     A text's tokens are its lower-cased words and one end token. Returns doc_id, held_out,
@@ -173,7 +188,8 @@ def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2, frequent: in
 
     Null text is empty and has the end token only. A row without a doc_id is trained on. Every
     row gets a score of its own, repeated rows too. Without training texts all scores are those of an
-    untrained model. Other columns are ignored.
+    untrained model. Other columns are ignored. ``model_bytes`` bounds the weight table, which every
+    task holds; contexts share more buckets where a corpus would need a larger one.
     """
     out = F.coalesce(fold(F.col("doc_id"), folds) == held_out, F.lit(False))
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -187,8 +203,8 @@ def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2, frequent: in
     for row in classes:
         sizes[row["class"]] += row["n"] + row["words"]
 
-    weights = np.zeros((PRIOR + 1, CLASSES), dtype=np.float32)
-    weights[PRIOR] = np.log(sizes / sizes.sum())
+    weights = np.zeros((KINDS * bucket_count(distinct, model_bytes) + 1, CLASSES), dtype=np.float32)
+    weights[-1] = np.log(sizes / sizes.sum())
     for part in range(ROUNDS):
         weights = trained_round(training.filter(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == part), weights)
 
@@ -196,9 +212,10 @@ def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2, frequent: in
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, log_sizes, known, times = shared.value
+        buckets = len(weights) // KINDS
         for rows, texts in text_slices(batches):
             words, text = tokens(texts)
-            context, own = features(words, text), word_class(words)
+            context, own = features(words, text, buckets), word_class(words)
             chance = np.empty(len(words), dtype=np.float64)
             for at in range(0, len(words), BATCH):
                 part = slice(at, at + BATCH)

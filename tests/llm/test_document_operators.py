@@ -220,6 +220,13 @@ def test_scores(docs, texts):
     assert sum(r["score"] for r in rows) > sum(r["base_score"] for r in rows)
 
 
+def test_the_language_model_grows_with_its_words():
+    sizes = [maxent_lm.bucket_count(10**n) for n in range(10)]
+    assert sizes[0] == 4096 and sizes == sorted(sizes) and sizes[5] < sizes[6] < sizes[7]
+    row = 4 * maxent_lm.KINDS * maxent_lm.CLASSES
+    assert all(maxent_lm.bucket_count(10**9, size) * row <= size for size in (1 << 20, 100 << 20))
+
+
 def test_languages(spark):
     """Invented words from two sets of syllables stand for two languages."""
     draw = random.Random(2)
