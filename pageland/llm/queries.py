@@ -62,12 +62,11 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write all pages to WARC archives and read every record back through the index."""
+    """Write all pages to WARC archives, look their URLs up in the index and read every record back."""
     folder = new_work_dir(spark, "archives")
     pages = spark.read.parquet(f"{base_dir}/pages.parquet")
-    captures = warc.write_archives(pages, folder, date="2024-01-01T00:00:00Z")
-    directory = warc.write_index(captures, folder)
-    read = warc.read_pages(warc.read_captures(directory, folder), folder)
+    index = warc.write_index(warc.write_archives(pages, folder, date="2024-01-01T00:00:00Z"), folder)
+    read = warc.read_pages(warc.find_captures(pages, index, folder), folder)
     return read.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

@@ -47,8 +47,8 @@ def test_archives_round_trip(spark):
     table = spark.createDataFrame([(*p, "x") for p in pages], "page_id long, url string, html string, key string")
     folder = new_work_dir(spark, "archives")
     captures = warc.write_archives(table, folder, "2024-01-01T00:00:00Z")
-    directory = warc.write_index(captures, folder, block_lines=4)
-    read = {r["page_id"]: r for r in warc.read_pages(warc.read_captures(directory, folder), folder).collect()}
+    index = warc.write_index(captures, folder, block_lines=4)
+    read = {r["page_id"]: r for r in warc.read_pages(warc.find_captures(table, index, folder), folder).collect()}
     largest = {html: i for i, _, html in pages if html and len(html.encode()) >= 1000}
     assert len(read) == len(pages)
     for i, _, html in pages:
@@ -56,9 +56,9 @@ def test_archives_round_trip(spark):
         kind = ("response", None) if carrier == i else ("revisit", carrier)
         assert read[i][1:5] == (len(payload), hashlib.sha1(payload).hexdigest(), *kind)
         assert read[i]["html"] == ((html or "") if carrier == i else None)
-    found = warc.find_pages(directory, folder, "http://A1.example.org/p?q=1#top")
+    found = warc.find_pages(index, folder, "http://A1.example.org/p?q=1#top")
     assert {f["WARC-Record-ID"] for f, _, _ in found} == {"<urn:page:1>", "<urn:page:62>"}
-    assert warc.find_pages(directory, folder, "https://nowhere.example.org/") == []
+    assert warc.find_pages(index, folder, "https://nowhere.example.org/") == []
 
 
 def test_pages_that_share_an_id_keep_their_payloads(spark):
@@ -67,16 +67,30 @@ def test_pages_that_share_an_id_keep_their_payloads(spark):
     rows = [(5, "http://a.example/", long), (5, "http://b.example/", other), (9, "http://c.example/", long), (None, None, long)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     folder = new_work_dir(spark, "archives")
-    directory = warc.write_index(warc.write_archives(pages, folder, "2024-01-01T00:00:00Z"), folder)
-    read = warc.read_pages(warc.read_captures(directory, folder), folder).collect()
+    index = warc.write_index(warc.write_archives(pages, folder, "2024-01-01T00:00:00Z"), folder)
+    read = warc.read_pages(warc.find_captures(pages, index, folder), folder).collect()
     assert {(r["page_id"], r["html"], r["refers_to"]) for r in read} == {(5, None, 9), (5, other, None), (9, long, None), (None, long, None)}
 
 
 def test_an_empty_table_has_an_empty_archive(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     folder = new_work_dir(spark, "archives")
-    directory = warc.write_index(warc.write_archives(pages, folder, "2024-01-01T00:00:00Z"), folder)
-    assert warc.read_pages(warc.read_captures(directory, folder), folder).count() == 0
+    index = warc.write_index(warc.write_archives(pages, folder, "2024-01-01T00:00:00Z"), folder)
+    assert warc.read_pages(warc.find_captures(pages, index, folder), folder).count() == 0
+
+
+def test_the_index_finds_all_captures_of_the_asked_urls(spark):
+    """Invented pages: one URL has most captures, over many blocks and files, others one or none."""
+    urls = ["http://hot.example/"] * 300 + [f"http://s{i}.example/" for i in range(40)] + [None, None]
+    pages = spark.createDataFrame([(i, url, "x") for i, url in enumerate(urls)], "page_id long, url string, html string")
+    folder = new_work_dir(spark, "archives")
+    index = warc.write_index(warc.write_archives(pages, folder, "2024-01-01T00:00:00Z"), folder, block_lines=7)
+    assert index.count() > 1
+    asked = [None, "https://www.hot.example/", "http://hot.example/#top", "http://s7.example/", "http://s39.example/", "http://never.example/"]
+    for some in (asked, asked[2:3], asked[5:]):
+        keys = {warc.url_key(url) for url in some}
+        found = warc.find_captures(spark.createDataFrame([(url,) for url in some], "url string"), index, folder)
+        assert sorted(r["page_id"] for r in found.collect()) == [i for i, url in enumerate(urls) if warc.url_key(url) in keys]
 
 
 def test_url_keys():
