@@ -233,6 +233,11 @@ class Extraction:
         *keys, _ = _page_columns()
         return _page_keys(self.final, self.runs.where("counts")).select(*keys)
 
+    def contents(self) -> DataFrame:
+        """run_id and content of each counting run with a page: a digest of the responses behind its pages."""
+        keys = _page_keys(self.final, self.runs.where("counts"))
+        return keys.groupBy("run_id").agg(F.bit_xor(F.xxhash64("page", "response_id")).alias("content"))
+
     def pages(self) -> DataFrame:
         """Accepted pages of counting runs (the pages the extract step lands)."""
         return accepted_pages(self.responses, self.final, self.runs)

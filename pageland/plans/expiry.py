@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pageland.plans.loads import MARK_SCHEMA, PAIR, Zones
+from pageland.plans.loads import MARK_SCHEMA, PAIR, Zones, of_dates
 from pageland.sinks import zones
 from pageland.sources.tables import read_or_empty
 
@@ -32,14 +32,15 @@ def unneeded(states: DataFrame, loads: str) -> DataFrame:
 
 
 def expire_loads(spark: SparkSession, zones_: Zones, now: datetime, grace: timedelta = timedelta(days=30),
-                 finished: DataFrame | None = None) -> DataFrame:
+                 finished: DataFrame | None = None, dates: list[str] | None = None) -> DataFrame:
     """Delete raw pages and staged records that no current or kept mark names; return all marks' states.
 
     Only loads that this process wrote are deleted; older ones are for the owner of the storage,
     who finds them as 'expired' in the result. A second call deletes nothing more. ``finished``
-    (run_id, finished_at) says when runs ended that were loaded from a capture later.
+    (run_id, finished_at) says when runs ended that were loaded from a capture later. With ``dates``
+    only their marks and folders are looked at.
     """
-    marks = read_or_empty(spark, zones_.audit, MARK_SCHEMA).where("published")
+    marks = of_dates(read_or_empty(spark, zones_.audit, MARK_SCHEMA), dates).where("published")
     if finished is not None:
         marks = marks.join(finished, "run_id", "left").withColumn("loaded_at", F.coalesce("finished_at", "loaded_at"))
     states = load_states(marks, now, grace).withColumn("raw", F.array("raw_id")).checkpoint(eager=True)

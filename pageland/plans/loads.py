@@ -37,7 +37,8 @@ from pageland.sources.tables import read_loads, read_or_empty
 PAIR = ["feed_id", "ds"]
 STAGE_KEYS = ["ds", "feed_id", "source_stem"]
 PLAN_SCHEMA = (
-    "feed_id bigint, ds date, run_id bigint, started_at timestamp, pages bigint, raw_id string, replace string, strict boolean"
+    "feed_id bigint, ds date, run_id bigint, started_at timestamp, pages bigint, raw_id string, replace string, "
+    "strict boolean, content bigint"
 )
 LANDED_SCHEMA = "feed_id bigint, ds date, pages bigint, raw_id string"
 MANIFEST_SCHEMA = (
@@ -93,13 +94,13 @@ class LoadResult:
         return staged_zone(spark, self.zones, self.dates).join(self.pairs.select(*PAIR), PAIR, "left_semi")
 
 
-def _of_dates(rows: DataFrame, dates: list[str] | None) -> DataFrame:
+def of_dates(rows: DataFrame, dates: list[str] | None) -> DataFrame:
     return rows if dates is None else rows.where(F.col("ds").isin([F.lit(d).cast("date") for d in dates]))
 
 
 def read_audit(spark: SparkSession, zones_: Zones, dates: list[str] | None = None) -> DataFrame:
     """The mark that counts for each feed and date: the latest that published anything."""
-    marks = _of_dates(read_or_empty(spark, zones_.audit, MARK_SCHEMA), dates).where("published")
+    marks = of_dates(read_or_empty(spark, zones_.audit, MARK_SCHEMA), dates).where("published")
     latest = F.max_by(F.struct(*(c for c in marks.columns if c not in PAIR)), "load_id")
     return marks.groupBy(*PAIR).agg(latest.alias("mark")).select(*PAIR, "mark.*")
 
@@ -108,7 +109,7 @@ def page_manifest(spark: SparkSession, zones_: Zones, dates: list[str] | None =
     """The pages that readers see: PAIR, source_stem, run_id, records, loaded_at and held_by."""
     marks = read_audit(spark, zones_, dates).select(*PAIR, "load_id")
     loads = [r["load_id"] for r in marks.select("load_id").distinct().collect()]
-    pages = _of_dates(read_loads(spark, zones_.manifest, MANIFEST_SCHEMA, loads), dates)
+    pages = of_dates(read_loads(spark, zones_.manifest, MANIFEST_SCHEMA, loads), dates)
     return pages.join(marks, [*PAIR, "load_id"], "left_semi").drop("load_id")
 
 
@@ -123,19 +124,19 @@ def staged_zone(spark: SparkSession, zones_: Zones, dates: list[str] | None = No
     held = marks.select(*PAIR, F.explode("held_by").alias("load_id"), (F.size("held_by") > 1).alias("mixed"))
     # One row per load, not per feed and date.
     loads = held.groupBy("load_id").agg(F.bool_or("mixed").alias("mixed")).collect()
-    rows = _of_dates(read_loads(spark, zones_.stage, STAGE_SCHEMA, [r["load_id"] for r in loads], AVRO, dates), dates)
+    rows = of_dates(read_loads(spark, zones_.stage, STAGE_SCHEMA, [r["load_id"] for r in loads], AVRO, dates), dates)
     seen = rows.join(held.where("not mixed"), [*PAIR, "load_id"], "left_semi")
     if mixed := [r["load_id"] for r in loads if r["mixed"]]:
         pages = page_manifest(spark, zones_, dates).withColumnRenamed("held_by", "load_id")
         pages = pages.join(held.where("mixed"), [*PAIR, "load_id"], "left_semi")
-        part = _of_dates(read_loads(spark, zones_.stage, STAGE_SCHEMA, mixed, AVRO, dates), dates)
+        part = of_dates(read_loads(spark, zones_.stage, STAGE_SCHEMA, mixed, AVRO, dates), dates)
         seen = seen.unionByName(part.join(pages, [*STAGE_KEYS, "load_id"], "left_semi"))
     return seen.select(*STAGE_KEYS, *SALES_FIELD_NAMES)
 
 
 def landed_zone(spark: SparkSession, zones_: Zones, dates: list[str] | None = None) -> DataFrame:
     """The raw pages of the latest landing of each feed and date; reruns hide what landed before."""
-    marks = _of_dates(read_or_empty(spark, zones_.landed, LANDED_SCHEMA), dates)
+    marks = of_dates(read_or_empty(spark, zones_.landed, LANDED_SCHEMA), dates)
     current = marks.groupBy(*PAIR).agg(F.max("raw_id").alias("load_id"))
     loads = [r["load_id"] for r in current.select("load_id").distinct().collect()]
     return read_landed_pages(spark, zones_.raw, dates, loads).join(current, [*PAIR, "load_id"], "left_semi")
@@ -143,13 +144,15 @@ def landed_zone(spark: SparkSession, zones_: Zones, dates: list[str] | None = No
 
 def extract(spark: SparkSession, responses: DataFrame, feeds: DataFrame, zones_: Zones,
             dates: list[str] | None = None, one_file_per_page: bool = False, check: Column | None = None,
-            replace: str = "pair", strict: bool = False, after: DataFrame | None = None) -> LoadResult:
+            replace: str = "pair", strict: bool = False, after: DataFrame | None = None,
+            only_changed: bool = False) -> LoadResult:
     """Walk the captured runs and land the accepted pages of the counting runs.
 
     ``check`` is the caller's own response check, a condition over the columns of responses
     that is true for a response to accept. The first 200 response that fails it ends its run.
     ``replace`` and ``strict`` go into the load plan, for staging (see :func:`stage`). ``after``
-    has the plans of earlier loads; only runs that began later than those are landed.
+    has the plans of earlier loads; only runs that began later than those are landed. With
+    ``only_changed``, a pair whose readers already see exactly these pages is left alone.
     """
     prepare(spark)
     if dates is not None:
@@ -162,15 +165,19 @@ def extract(spark: SparkSession, responses: DataFrame, feeds: DataFrame, zones_:
         known = after.select(*PAIR, F.struct("started_at", "run_id").alias("known"))
         later = F.col("known.run_id").isNull() | (F.struct("started_at", "run_id") > F.col("known"))
         counting = counting.join(known, PAIR, "left").where(later)
+    counting = counting.join(ex.contents(), "run_id", "left").na.fill(0, ["content"])
+    if only_changed:
+        seen = finished_plans(spark, zones_, dates).where(F.col("replace") == replace)
+        counting = counting.join(seen, [*PAIR, "run_id", "content"], "left_anti")
     plan = counting.select(
         *PAIR, "run_id", "started_at", F.col("accepted").cast("bigint").alias("pages"), F.lit(raw_id).alias("raw_id"),
-        F.lit(replace).alias("replace"), F.lit(strict).alias("strict"),
+        F.lit(replace).alias("replace"), F.lit(strict).alias("strict"), "content",
     )
     zones.write_marks(plan, zones_.plans)
     # From here on the plan is what was written, not what the capture says by now.
     pairs = read_or_empty(spark, zones_.plans, PLAN_SCHEMA).where(F.col("raw_id") == raw_id)
     pages = ex.pages().join(feeds.select("feed_id", "conn_id"), "feed_id")
-    if after is not None:
+    if after is not None or only_changed:
         pages = pages.join(pairs, [*PAIR, "run_id"], "left_semi")
     zones.write_raw_pages(pages, zones_.raw, raw_id, one_file_per_page=one_file_per_page)
     zones.write_marks(pairs.select(*PAIR, "pages", "raw_id"), zones_.landed)
@@ -264,9 +271,14 @@ def _marks(spark: SparkSession, result: LoadResult, bad: DataFrame, load_id: str
 
 
 def load(spark: SparkSession, responses: DataFrame, feeds: DataFrame, zones_: Zones,
-         dates: list[str] | None = None, replace: str = "pair", strict: bool = False, after: DataFrame | None = None) -> LoadResult:
+         dates: list[str] | None = None, replace: str = "pair", strict: bool = False, after: DataFrame | None = None,
+         only_changed: bool = False) -> LoadResult:
     """Extract then stage the given dates (every captured date when ``dates`` is None)."""
-    landed = extract(spark, responses, feeds, zones_, dates, replace=replace, strict=strict, after=after)
+    landed = extract(
+        spark, responses, feeds, zones_, dates, replace=replace, strict=strict, after=after, only_changed=only_changed
+    )
+    if only_changed and landed.pairs.isEmpty():
+        return landed
     return stage(spark, landed, replace, strict)
 
 
@@ -313,6 +325,12 @@ def describe_adopted(staged: DataFrame, zones_: Zones) -> None:
     zones.write_marks(marks, zones_.audit, "ds")
 
 
+def finished_plans(spark: SparkSession, zones_: Zones, dates: list[str] | None = None) -> DataFrame:
+    """The plans of the loads whose marks readers follow now."""
+    plans = of_dates(read_or_empty(spark, zones_.plans, PLAN_SCHEMA), dates)
+    return plans.join(read_audit(spark, zones_, dates).select(*PAIR, "raw_id"), [*PAIR, "raw_id"], "left_semi")
+
+
 def latest_plans(spark: SparkSession, zones_: Zones) -> DataFrame:
     """The last plan of each feed and date, and whether its pages landed and were judged."""
     plans = read_or_empty(spark, zones_.plans, PLAN_SCHEMA)

@@ -15,12 +15,15 @@ de-duplication by response_id, then counts in complete mode).
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageland.operators import monitoring, sales, staging
 from pageland.operators.runs import Extraction
 from pageland.plans import loads as jobs
+from pageland.plans.expiry import expire_loads
 from pageland.schema import AVRO, SALES_FIELD_NAMES
 from pageland.sinks import zones
 from pageland.sources import raw_zone
@@ -52,15 +55,20 @@ def _captured(batch: DataFrame, capture_dir: str, dates: list[str]) -> DataFrame
 
 
 def stage_responses_stream(stream: DataFrame, feeds: DataFrame, zones_: jobs.Zones, state_dir: str,
-                           once: bool = True) -> None:
-    """Keep the staging zone equal to batch staging over everything captured so far."""
+                           once: bool = True, grace: timedelta = timedelta(days=30)) -> None:
+    """Keep the staging zone equal to batch staging over everything captured so far.
+
+    A batch writes only the feeds and dates whose pages it changed. What this stream replaced
+    longer than ``grace`` ago is deleted from the dates that a batch touches.
+    """
     capture_dir = f"{state_dir}/capture"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         dates = _capture(batch, batch_id, capture_dir)
         if dates:
-            jobs.load(spark, _captured(batch, capture_dir, dates), feeds, zones_, dates=dates)
+            jobs.load(spark, _captured(batch, capture_dir, dates), feeds, zones_, dates=dates, only_changed=True)
+            expire_loads(spark, zones_, datetime.now(UTC), grace, dates=dates)
 
     _run(stream, handle, f"{state_dir}/checkpoint", once)
 

@@ -183,6 +183,33 @@ def test_staged_files_carry_the_sales_schema(spark, capture):
         assert name in files[0]["content"].replace(b" ", b"")
 
 
+def test_only_changed_feeds_are_loaded_again(spark, capture):
+    feeds, run, feed = capture
+    other = feeds.where(f"feed_id <> {feed} and array_contains(end_statuses, 404)").first()["feed_id"]
+    zone = jobs.Zones.fresh(spark, "changes")
+    captured = run(1, [page("a"), page("b")]).unionByName(run(2, [page("c")], other))
+    late = run(1, [page("d")]).where("page = 1").withColumns({"attempt": F.lit(2), "response_id": F.lit(7).cast("bigint")})
+    for more, want, written in (
+        (captured.limit(0), "abc", {feed, other}),
+        (captured, "abc", set()),  # delivered again
+        (late, "dbc", {feed}),  # a later attempt within the same run
+        (run(3, [], other), "db", {other}),
+    ):
+        captured = captured.unionByName(more.select(captured.columns).to(captured.schema))
+        landed = jobs.load(spark, captured, feeds, zone, [DAY], only_changed=True)
+        assert {r["feed_id"] for r in landed.pairs.collect()} == written
+        assert products(spark, zone) == Counter(want)
+
+
+def test_pages_can_land_as_a_file_each(spark, capture):
+    feeds, run, _ = capture
+    zone = jobs.Zones.fresh(spark, "page-files")
+    bodies = [page(name) for name in "abc"]
+    jobs.extract(spark, run(1, bodies), feeds, zone, one_file_per_page=True)
+    assert len([name for _, _, names in os.walk(zone.raw) for name in names if name.endswith(".json")]) == 3
+    assert sorted(r["body"] for r in jobs.landed_zone(spark, zone).collect()) == bodies
+
+
 def test_replaced_loads_are_deleted_after_the_grace_period(spark, capture):
     feeds, run, feed = capture
     zone = jobs.Zones.fresh(spark, "expiry")
