@@ -29,9 +29,16 @@ from pageland.sinks import zones
 from pageland.sources import raw_zone
 
 
-def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A file stream over Parquet files at ``path``, in file order."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """A file stream over Parquet files at ``path``, in file order.
+
+    A batch takes all files that wait, since each one reloads the dates it touches: after a
+    backlog, a batch for every file would load the same dates again and again.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, once: bool = True) -> None:
@@ -44,7 +51,8 @@ def _run(stream: DataFrame, handler, checkpoint: str, once: bool = True) -> None
 
 def _capture(batch: DataFrame, batch_id: int, capture_dir: str) -> list[str]:
     """Append the batch to the capture table (idempotently) and return the dates it touched."""
-    batch.write.mode("overwrite").partitionBy("ds").parquet(f"{capture_dir}/batch_id={batch_id}")
+    rows = batch.hint("rebalance", "ds")  # few files for each date, however many the batch came in
+    rows.write.mode("overwrite").partitionBy("ds").parquet(f"{capture_dir}/batch_id={batch_id}")
     return [r.ds for r in batch.select("ds").distinct().collect()]
 
 

@@ -26,7 +26,7 @@ def test_batches_and_a_restart_converge(spark, small, tmp_path):
     for run in (0, 1):
         for n in (2 * run, 2 * run + 1):
             responses.where(part == n).coalesce(1).write.mode("append").parquet(source)
-        read = lambda: streams.read_stream(spark, source, responses.schema)
+        read = lambda: streams.read_stream(spark, source, responses.schema, files_per_batch=1)
         streams.stage_responses_stream(read(), feeds, zone, str(tmp_path / "staging"))
         streams.daily_totals_stream(read(), feeds, str(tmp_path / "totals"), str(tmp_path / "totals-state"))
         streams.status_counts_stream(read(), str(tmp_path / "counts"), str(tmp_path / "counts-state"))
@@ -37,3 +37,15 @@ def test_batches_and_a_restart_converge(spark, small, tmp_path):
     assert _rows(totals.select(*want.columns)) == _rows(want)
     counted = spark.read.parquet(str(tmp_path / "counts")).agg(F.sum("responses")).first()[0]
     assert counted == responses.select("response_id").distinct().count()
+
+
+def test_waiting_files_make_one_batch(spark, small, tmp_path):
+    """A backlog of files is one batch, and its capture has few files for each date."""
+    responses, feeds = tables.responses(spark, small), tables.feeds(spark, small)
+    source, state = str(tmp_path / "source"), tmp_path / "state"
+    responses.repartition(6).write.parquet(source)
+    read = streams.read_stream(spark, source, responses.schema)
+    streams.daily_totals_stream(read, feeds, str(tmp_path / "totals"), str(state))
+    assert [f.name for f in (state / "capture").glob("batch_id=*")] == ["batch_id=0"]
+    files = Counter(f.parent.name for f in (state / "capture").glob("batch_id=0/ds=*/*.parquet"))
+    assert set(files.values()) == {1}
