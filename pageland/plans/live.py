@@ -36,7 +36,7 @@ def fetch_in_waves(requests: DataFrame, folder: str, range_pages: int = RANGE_PA
     as many ranges, side by side, and so on; a range ends at the first page that isn't there. The
     few requests beyond a date's last page end at once, and :mod:`pageland.operators.runs` leaves
     out what comes after a gap. Responses are written to ``folder``, wave by wave. ``tasks`` is the
-    number of calls at a time; ``how`` goes to :func:`pageland.sources.paged_http.fetch_table`.
+    number of tasks, each with several calls at a time; ``how`` goes to :func:`pageland.sources.paged_http.fetch_table`.
     """
     spark = requests.sparkSession
     tasks = tasks or spark.sparkContext.defaultParallelism

@@ -43,8 +43,10 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from http.client import HTTPException
-from itertools import batched
+from itertools import islice
 from typing import Callable, Iterator
 
 import pyarrow as pa
@@ -80,14 +82,16 @@ def with_query(method: str, url: str, params: dict) -> tuple[str, str | None]:
 
 
 def urllib_transport(method: str, url: str, params: dict, headers: dict, timeout: float,
-                     proxies: dict | None = None, ca_file: str | None = None) -> tuple:
+                     proxies: dict | None = None, ca_file: str | None = None,
+                     trusted: ssl.SSLContext | None = None) -> tuple:
     """Plain HTTP call; returns (status, body). Connection problems raise OSError.
 
-    ``proxies`` maps http and https to a proxy; ``ca_file`` has the certificates to trust.
+    ``proxies`` maps http and https to a proxy; ``ca_file`` has the certificates to trust. Reading
+    them takes longer than many a call, so ``trusted`` may have them already.
     """
     target, body = with_query(method, url, params)
     request = urllib.request.Request(target, body and body.encode(), method=method, headers=headers)
-    secure = urllib.request.HTTPSHandler(context=ssl.create_default_context(cafile=ca_file))
+    secure = urllib.request.HTTPSHandler(context=trusted or ssl.create_default_context(cafile=ca_file))
     opener = urllib.request.build_opener(secure, *([urllib.request.ProxyHandler(proxies)] if proxies else []))
     try:
         with opener.open(request, timeout=timeout) as reply:
@@ -166,30 +170,52 @@ def fetch_date(request: dict, transport: Transport, retries: int, retry_delay: f
         page += 1
 
 
+def side_by_side(runs: Iterator[Iterator[tuple]], calls: int, rows_at_once: int) -> Iterator[list[tuple]]:
+    """The rows of all runs, some at a time, with ``calls`` runs under way at once.
+
+    A call mostly waits, for the API or before a retry. Each run goes on where it stopped, so no
+    more than about ``rows_at_once`` responses are held.
+    """
+    few = max(1, rows_at_once // calls)
+    with ThreadPoolExecutor(calls) as pool:
+        under_way = list(islice(runs, calls))
+        while under_way:
+            parts = list(pool.map(lambda run: list(islice(run, few)), under_way))
+            if rows := [row for part in parts for row in part]:
+                yield rows
+            under_way = [run for run, part in zip(under_way, parts) if len(part) == few]
+            under_way += islice(runs, calls - len(under_way))
+
+
 def fetch_table(requests: DataFrame, connect: Callable[[dict], Transport] | None = None, retries: int = 2,
                 retry_delay: float = 1.0, timeout: float = 30.0, check: str | Callable | None = None,
                 auth: str | Callable | None = None, headers: dict | None = None, params: dict | None = None,
-                request_options: dict | None = None, rows_at_once: int = 50) -> DataFrame:
+                request_options: dict | None = None, rows_at_once: int = 50,
+                calls_at_once: int = 16) -> DataFrame:
     """Send the requests of a table from the executors that hold its rows; one row per response.
 
     The table has the columns that the ``requests`` option has as keys, and may have first_page and
-    last_page. Spread its rows as many ways as the API takes calls at once. ``connect`` gives the
-    transport for a request's row, for instance one that keeps a connection open for all pages.
+    last_page. Each task has ``calls_at_once`` requests under way, so the number of tasks times that
+    is what the API gets at once. ``connect`` gives the transport for a request's row, for instance
+    one that keeps a connection open for all pages.
     """
     ship_by_value()
     names = RESPONSE_SCHEMA.names
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema(list(zip(names, KINDS)))
-        for batch in batches:
-            for request in batch.to_pylist():
-                transport = connect(request) if connect else urllib_transport
-                rows = fetch_date(
-                    request, transport, retries, retry_delay, timeout, imported(check, accepts_by_feed_rule),
-                    headers, params, imported(auth, token_header), request_options,
-                )
-                for some in batched(rows, rows_at_once):
-                    yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in some], schema=schema)
+        trusted = None if connect else ssl.create_default_context(cafile=(request_options or {}).get("ca_file"))
+
+        def run(request: dict) -> Iterator[tuple]:
+            transport = connect(request) if connect else partial(urllib_transport, trusted=trusted)
+            return fetch_date(
+                request, transport, retries, retry_delay, timeout, imported(check, accepts_by_feed_rule),
+                headers, params, imported(auth, token_header), request_options,
+            )
+
+        runs = (run(request) for batch in batches for request in batch.to_pylist())
+        for some in side_by_side(runs, calls_at_once, rows_at_once):
+            yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in some], schema=schema)
 
     return requests.mapInArrow(fetch, RESPONSE_SCHEMA)
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 
-from pageland.sources.paged_http import basic_auth, fetch_date
+from pageland.sources.paged_http import basic_auth, fetch_date, side_by_side
 
 REQUEST = {
     "feed_id": 1, "ds": "2022-08-09", "base_url": "https://api.test", "endpoint": "sales",
@@ -146,3 +148,17 @@ def test_many_pages_of_one_date_are_fetched_side_by_side(spark, tmp_path):
     assert [tuple(r) for r in pages.collect()] == [("2022-08-09", 1234, 1234, 13), ("2022-08-10", 130, 130, 2)]
     ends = {(r["ds"], r["status"]) for r in got.where("page in (1235, 131) and status <> 200").collect()}
     assert ends == {("2022-08-09", 404), ("2022-08-10", 500)}
+
+
+def test_a_task_has_several_calls_under_way():
+    """Four runs that wait for each other get through only side by side; each keeps its order."""
+    together = threading.Barrier(4, timeout=20)
+
+    def run(n):
+        for page in range(3):
+            together.wait()
+            yield n, page
+
+    rows = [row for some in side_by_side(map(run, range(8)), calls=4, rows_at_once=4) for row in some]
+    assert sorted(rows) == [(n, page) for n in range(8) for page in range(3)]
+    assert all([p for n, p in rows if n == run] == [0, 1, 2] for run in range(8))
