@@ -45,7 +45,8 @@ def load_until_any_error(spark: SparkSession, responses: DataFrame, feeds: DataF
     ex = Extraction(responses, feeds).materialized()
     ex.runs = ex.runs.checkpoint(eager=True)
     pages = ex.pages_until_error().join(ex.runs.select("run_id", "started_at"), "run_id")
-    judged = staging.judge_pages(pages.select(*jobs.STAGE_KEYS, "run_id", "started_at", "body")).persist()
+    judged = staging.judge_pages(pages.select(*jobs.STAGE_KEYS, "run_id", "started_at", "body"))
+    judged = staging.with_records(judged).persist()
     try:
         good = judged.where(F.col("reason").isNull())
         last = good.groupBy(*jobs.STAGE_KEYS).agg(F.max_by("run_id", F.struct("started_at", "run_id")).alias("last"))

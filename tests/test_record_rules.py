@@ -2,7 +2,7 @@
 
 import pytest
 
-from pageland.operators.staging import judge_pages
+from pageland.operators.staging import judge_pages, with_records
 
 RECORD = '{"purchase_date": "2022-08-09", "product": "pen", "price": 5}'
 
@@ -32,3 +32,12 @@ RECORD = '{"purchase_date": "2022-08-09", "product": "pen", "price": 5}'
 def test_body(spark, body, reason):
     pages = spark.createDataFrame([(1, body)], "page int, body string")
     assert judge_pages(pages).first()["reason"] == reason
+
+
+def test_kept_pages_hold_plain_records(spark):
+    """Pages to keep have typed records, not variants that repeat the page's keys for each value."""
+    body = '[{"purchase_date": "2022-11-25", "product": "cup", "price": 3, "extra": [1, 2]}]'
+    kept = with_records(judge_pages(spark.createDataFrame([(body,), ("[1]",)], "body string")))
+    assert "variant" not in kept.schema.simpleString()
+    records = [r["records"] for r in kept.collect()]
+    assert [tuple(r) for r in records[0]] == [("", "2022-11-25", "cup", 3)] and records[1] is None
