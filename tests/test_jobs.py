@@ -130,3 +130,12 @@ def test_stage_raw_zone_matches_rules(spark, base):
             for rec in records:
                 want[(parts[1], parts[2], stem, page, *rec)] += 1
     assert _rows(catalog.stage_raw_zone(spark, base)) == want
+
+
+def test_saved_keys_reach_the_rows_without_a_shuffle(spark, capsys):
+    """Rows that keys pick out stay where they are, so a hot key can't fill one task."""
+    keys = tables.saved_keys(spark.range(5), "keys")
+    rows = spark.range(10**9).join(keys, "id", "left_anti")
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
