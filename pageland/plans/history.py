@@ -14,6 +14,7 @@ from pageland.operators.runs import Extraction
 from pageland.plans import loads as jobs
 from pageland.schema import STAGED_COLUMNS
 from pageland.sources import raw_zone
+from pageland.sources.tables import saved_keys
 
 PAIR = jobs.PAIR
 
@@ -27,7 +28,7 @@ def replay_runs(spark: SparkSession, responses: DataFrame, feeds: DataFrame, zon
     prepare(spark)
     runs = Extraction(responses, feeds).materialized().runs.where("complete")
     order = Window.partitionBy(*PAIR).orderBy("started_at", "run_id")
-    turns = runs.select("run_id", F.row_number().over(order).alias("turn")).checkpoint(eager=True)
+    turns = saved_keys(runs.select("run_id", F.row_number().over(order).alias("turn")), "turns")
     for turn in range(1, (turns.agg(F.max("turn")).first()[0] or 0) + 1):
         mine = turns.where(F.col("turn") == turn).select("run_id")
         jobs.load(spark, responses.join(mine, "run_id", "left_semi"), feeds, zones_)
