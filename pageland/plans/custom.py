@@ -45,15 +45,16 @@ def stage_with_schema(pages: DataFrame, folder: str, schema: str | None = None)
     prepare(spark)
     record = json.loads(schema or sales_avro_schema())
     names = [f["name"] for f in record["fields"]]
-    stored = {**record, "fields": [*record["fields"], {"name": "source_stem", "type": "string", "default": ""}]}
+    page = [{"name": "source_stem", "type": "string", "default": ""}, {"name": "feed_id", "type": "long", "default": 0}]
+    stored = {**record, "fields": [*record["fields"], *page]}
     judged = judge_with_schema(pages, record).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = judged.select(*KEYS, F.explode("records").alias("r")).select(*[F.col("r")[n].alias(n) for n in names], "source_stem", "ds", "feed_id")
-        rows = rows.hint("rebalance", "ds", "feed_id").write.format(AVRO).option("avroSchema", json.dumps(stored))
-        rows.partitionBy("ds", "feed_id").save(f"{folder}/stg")
+        rows = judged.select(*KEYS, F.explode("records").alias("r")).select(*[F.col("r")[n].alias(n) for n in names], "source_stem", "feed_id", "ds")
+        rows = rows.hint("rebalance", "ds").write.format(AVRO).option("avroSchema", json.dumps(stored))
+        rows.partitionBy("ds").save(f"{folder}/stg")
         bad = judged.where(F.col("reason").isNotNull()).select(*KEYS, "pos", "field", "reason")
-        bad.write.partitionBy("ds").parquet(f"{folder}/rejects")
+        bad.hint("rebalance", "ds").write.partitionBy("ds").parquet(f"{folder}/rejects")
     finally:
         judged.unpersist()
     columns = ", ".join(f"`{f['name']}` {spark_type(f['type'])}" for f in stored["fields"])
-    return read_or_empty(spark, f"{folder}/stg", f"{columns}, ds date, feed_id bigint", AVRO).select(*KEYS, *names)
+    return read_or_empty(spark, f"{folder}/stg", f"{columns}, ds date", AVRO).select(*KEYS, *names)

@@ -104,3 +104,12 @@ def test_bodies_are_parsed_once(spark, small):
     for report in (staging.rejected_pages(pages), staging.record_keys(pages), staging.staged_records(pages)):
         plan = report._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("parseJson") == 1, plan
+
+
+def test_files_are_grouped_by_date(spark, tmp_path):
+    """Many feeds of one date share a file; the records still say which feed they are from."""
+    body = '[{"purchase_date": "2022-11-25", "product": "cup", "price": 3}]'
+    pages = spark.range(20).selectExpr("date'2022-11-25' ds", "id feed_id", "'page' source_stem", f"'{body}' body")
+    staged = stage_with_schema(pages, str(tmp_path))
+    assert sorted(r["feed_id"] for r in staged.collect()) == list(range(20))
+    assert [f.parent.name for f in tmp_path.glob("stg/**/*.avro")] == ["ds=2022-11-25"]
