@@ -74,6 +74,21 @@ def test_other_feeds_of_the_date_keep_their_marks(spark, capture):
     assert {m["feed_id"] for m in jobs.read_audit(spark, zone).collect()} == {feed, other}
 
 
+def test_feeds_of_a_date_land_in_the_same_files(spark, capture):
+    """The files of a load follow its dates and data; only an extraction by itself makes a folder for each feed."""
+    feeds, run, feed = capture
+    other = feeds.where(f"feed_id <> {feed} and array_contains(end_statuses, 404)").first()["feed_id"]
+    both = run(1, [page("a")]).unionByName(run(2, [page("b")], other))
+    files = lambda zone: sum(name.endswith(".json") for _, _, names in os.walk(zone.raw) for name in names)
+    loaded, landed = jobs.Zones.fresh(spark, "loaded"), jobs.Zones.fresh(spark, "landed")
+    jobs.load(spark, both, feeds, loaded)
+    jobs.extract(spark, both, feeds, landed)
+    assert (files(loaded), files(landed)) == (1, 2) and products(spark, loaded) == Counter("ab")
+    # Both layouts may lie in one zone.
+    jobs.extract(spark, run(3, [page("c")]), feeds, loaded)
+    assert {r["body"] for r in jobs.landed_zone(spark, loaded).collect()} == {page("b"), page("c")}
+
+
 def stop_at(monkeypatch, zone, step: str, after: bool):
     """Make the next load stop before or after it writes to one of the zone's folders."""
 
