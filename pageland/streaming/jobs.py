@@ -98,7 +98,7 @@ def daily_totals_stream(stream: DataFrame, feeds: DataFrame, totals_dir: str, st
         totals = sales.sales_summary(staging.staged_records(ex.pages()))
         pairs = ex.runs.select("feed_id", "ds").distinct()
         rows = pairs.join(totals, ["feed_id", "ds"], "left").na.fill(0, ["records", "revenue", "clients", "negative"])
-        zones.write_table(rows, totals_dir, ["ds"])
+        zones.write_table(zones.side_by_side(rows, "ds"), totals_dir, ["ds"])
 
     _run(stream, handle, f"{state_dir}/checkpoint", once)
 

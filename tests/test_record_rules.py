@@ -2,6 +2,9 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from pageland.functions.records import parse_document, sound_records
 from pageland.operators.staging import judge_pages, with_records
 
 RECORD = '{"purchase_date": "2022-08-09", "product": "pen", "price": 5}'
@@ -41,3 +44,22 @@ def test_kept_pages_hold_plain_records(spark):
     assert "variant" not in kept.schema.simpleString()
     records = [r["records"] for r in kept.collect()]
     assert [tuple(r) for r in records[0]] == [("", "2022-11-25", "cup", 3)] and records[1] is None
+
+
+@pytest.mark.parametrize(
+    "change, sound",
+    [
+        (("5", '5, "client": "eve", "meta": {"price": "x", "tags": ["a", {"b": 1}]}'), True),
+        (("5", '5, "client": null'), False),
+        (("5", "5.0"), False),
+        (("5", "3000000000"), False),
+        (('"pen"', "null"), False),
+        (('"pen"', "7"), False),
+        ((', "price": 5', ""), False),
+    ],
+)
+def test_sound_pages_are_read_in_one_pass(spark, change, sound):
+    """Only pages with a violation are looked at record by record, whatever other keys they hold."""
+    pages = spark.createDataFrame([(f"[{RECORD}, {RECORD.replace(*change)}]",)], "body string")
+    records = pages.select(parse_document(F.col("body")).alias("page")).select(sound_records(F.col("page")).alias("records")).first()[0]
+    assert (records is not None and len(records) == 2) == sound
