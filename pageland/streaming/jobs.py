@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,26 +129,31 @@ def raw_file_ingest_stream(stream: DataFrame, stage_dir: str, rejects_dir: str,
     """Stage each selected raw-zone file once, in the batch that lists it.
 
     Each batch writes into its own ``batch_id=`` folder with overwrite, so a batch
-    replayed after a restart replaces its own output and no file is staged twice.
+    replayed after a restart replaces its own output and no file is staged twice. The records of a
+    date's page files share a few Avro files, in which ``conn_id`` and ``source_stem`` name their page.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = raw_zone.select_json_files(batch).select(
             "conn_id", F.col("ds").try_cast("date").alias("ds"), "source_stem", "path", F.col("content").alias("body")
         )
-        judged = staging.judge_pages(files)
-        records = staging.explode_records(judged, ["conn_id", "ds", "source_stem"])
-        (
-            records.select(*SALES_FIELD_NAMES, "ds", "conn_id", "source_stem")
-            .write.mode("overwrite")
-            .format(AVRO)
-            .option("avroSchema", zones.sales_avro_schema())
-            .partitionBy("ds", "conn_id", "source_stem")
-            .save(f"{stage_dir}/batch_id={batch_id}")
-        )
-        rejects = judged.where(F.col("reason").isNotNull()).select(
-            "path", "conn_id", "ds", "source_stem", "pos", "field", "reason"
-        )
-        rejects.write.mode("overwrite").parquet(f"{rejects_dir}/batch_id={batch_id}")
+        judged = staging.with_records(staging.judge_pages(files)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            records = staging.explode_records(judged, ["conn_id", "ds", "source_stem"])
+            (
+                records.select(*SALES_FIELD_NAMES, "source_stem", "conn_id", "ds")
+                .hint("rebalance", "ds")
+                .write.mode("overwrite")
+                .format(AVRO)
+                .option("avroSchema", zones.sales_avro_schema(with_file=True))
+                .partitionBy("ds")
+                .save(f"{stage_dir}/batch_id={batch_id}")
+            )
+            rejects = judged.where(F.col("reason").isNotNull()).select(
+                "path", "conn_id", "ds", "source_stem", "pos", "field", "reason"
+            )
+            rejects.write.mode("overwrite").parquet(f"{rejects_dir}/batch_id={batch_id}")
+        finally:
+            judged.unpersist()
 
     _run(stream, handle, f"{state_dir}/checkpoint", once)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pageland.operators import sales, staging
 from pageland.operators.runs import Extraction
 from pageland.plans import loads as jobs
+from pageland.schema import AVRO
 from pageland.sources import tables
 from pageland.streaming import jobs as streams
 
@@ -49,3 +50,20 @@ def test_waiting_files_make_one_batch(spark, small, tmp_path):
     assert [f.name for f in (state / "capture").glob("batch_id=*")] == ["batch_id=0"]
     files = Counter(f.parent.name for f in (state / "capture").glob("batch_id=0/ds=*/*.parquet"))
     assert set(files.values()) == {1}
+
+
+def test_page_files_of_a_date_share_an_avro_file(spark, tmp_path):
+    """The page files are made up; the last one is broken."""
+    body = '[{"purchase_date": "2022-11-25", "product": "cup", "price": 3}]'
+    names = {"north/2022-11-25/sales_2022-11-25_1": body, "south/2022-11-25/sales_2022-11-25_1": body, "south/2022-11-25/x": "["}
+    rows = [(f"raw/{name}.json", len(text), False, text) for name, text in names.items()]
+    listing = spark.createDataFrame(rows, "path string, size_bytes long, is_dir boolean, content string")
+    listing.coalesce(1).write.parquet(str(tmp_path / "listing"))
+    read = streams.read_stream(spark, str(tmp_path / "listing"), listing.schema)
+    streams.raw_file_ingest_stream(read, str(tmp_path / "stg"), str(tmp_path / "rejects"), str(tmp_path / "state"))
+    assert len(list((tmp_path / "stg").rglob("*.avro"))) == 1
+    staged = spark.read.format(AVRO).load(str(tmp_path / "stg"))
+    assert _rows(staged.select("conn_id", "source_stem", "price")) == Counter(
+        [("north", "sales_2022-11-25_1", "3"), ("south", "sales_2022-11-25_1", "3")]
+    )
+    assert [r["reason"] for r in spark.read.parquet(str(tmp_path / "rejects")).collect()] == ["malformed_json"]
