@@ -50,6 +50,8 @@ def test_kept_pages_hold_plain_records(spark):
     "change, sound",
     [
         (("5", '5, "client": "eve", "meta": {"price": "x", "tags": ["a", {"b": 1}]}'), True),
+        (("5", '5, "meta": {"store": {"id": 3, "tags": ["a", null]}, "coupon": null}'), True),
+        (("5", '5, "client": "null"'), True),
         (("5", '5, "client": null'), False),
         (("5", "5.0"), False),
         (("5", "3000000000"), False),
@@ -61,5 +63,6 @@ def test_kept_pages_hold_plain_records(spark):
 def test_sound_pages_are_read_in_one_pass(spark, change, sound):
     """Only pages with a violation are looked at record by record, whatever other keys they hold."""
     pages = spark.createDataFrame([(f"[{RECORD}, {RECORD.replace(*change)}]",)], "body string")
-    records = pages.select(parse_document(F.col("body")).alias("page")).select(sound_records(F.col("page")).alias("records")).first()[0]
+    parsed = pages.select("body", parse_document(F.col("body")).alias("page"))
+    records = parsed.select(sound_records(F.col("page"), F.col("body")).alias("records")).first()[0]
     assert (records is not None and len(records) == 2) == sound
