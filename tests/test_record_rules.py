@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pageland.functions.records import parse_document, sound_records
+from pageland.functions.sound_pages import read_sound_pages
 from pageland.operators.staging import judge_pages, with_records
 
 RECORD = '{"purchase_date": "2022-08-09", "product": "pen", "price": 5}'
@@ -63,3 +64,27 @@ def test_sound_pages_are_read_in_one_pass(spark, change, sound):
     pages = spark.createDataFrame([(f"[{RECORD}, {RECORD.replace(*change)}]",)], "body string")
     records = pages.select(parse_document(F.col("body")).alias("page")).select(sound_records(F.col("page")).alias("records")).first()[0]
     assert (records is not None and len(records) == 2) == sound
+
+
+@pytest.mark.parametrize(
+    "change, sound",
+    [
+        (("5", '5, "client": "eve", "meta": {"store": {"tags": [{"price": null}]}}'), True),
+        (("5", '"x", "price": 5'), True),
+        (("5", '5, "price": "x"'), False),
+        (("5", '5, "client": null'), False),
+        (("5", '5, "extra": NaN'), False),
+        (("5", "true"), False),
+        (("5", "2147483648"), False),
+        (("pen", "\\ud83d"), False),
+        (("}", "}]"), False),
+        (("{", "7, {"), False),
+        ((', "price": 5', ""), False),
+    ],
+)
+def test_sound_pages_need_no_closer_look(spark, change, sound):
+    """A page is read at once, whatever other keys it holds, or its body is left for the rules."""
+    body = f"[{RECORD}, {RECORD.replace(*change)}]"
+    left, records = read_sound_pages(spark.createDataFrame([(body,)], "body string"), "body", "records").first()
+    assert (left is None, records is not None) == (sound, sound)
+    assert not sound or [r["price"] for r in records] == [5, 5]
