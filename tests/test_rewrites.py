@@ -56,6 +56,22 @@ def test_compaction_changes_files_only(spark, zone):
     assert sorted(os.listdir(zone.stage)) == sorted(loads)
 
 
+def test_records_are_read_once_to_adopt_them(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    schema = "ds date, feed_id long, source_stem string, client string, purchase_date string, product string, price int, loaded_at timestamp"
+    zone = jobs.Zones.fresh(spark, "adopted-once")
+    jobs.describe_adopted(spark.createDataFrame(SALES, schema).mapInArrow(counted, schema), zone)
+    assert read.value == len(SALES)
+    marks = {(str(m["ds"]), m["feed_id"]): (m["pages"], m["records"]) for m in jobs.read_audit(spark, zone).collect()}
+    assert marks["2022-11-01", 1] == (2, 3) and marks["2022-11-01", 2] == (1, 1) and len(marks) == 5
+
+
 def test_large_dates_get_several_files(spark, zone):
     counts = {str(r["ds"]): tuple(r[1:]) for r in rewrites.compact(spark, zone, records_per_file=2).collect()}
     assert counts["2022-11-01"][0] == 3 and 1 <= counts["2022-11-01"][1] <= 2
